@@ -2,22 +2,16 @@
 
 Spark's typed JSON reader is forgiving: it turns a quoted number into null, takes a lone object
 for an array and ignores whatever follows the first value. Defaults would then hide the damage.
-So records are decoded as maps of text, which also tell an absent key from a null one, and each
-value is typed on its own.
+So the shape of a text is checked here, and numbers are read as text and then typed one by one.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
-_LONG_LIMIT = 2.0**63
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def computed_once(value: Column) -> Column:
@@ -25,46 +19,60 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def objects_of_array(text: Column) -> Column:
+def objects_of_array(text: Column, fields: Mapping[str, str]) -> Column:
     """The objects of a JSON array, or null unless the whole text is an array of objects.
 
-    The text is parsed with a seal appended. The seal comes out in second place only if the
-    array is complete and nothing follows it.
+    ``fields`` gives the keys to keep and their SQL types.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+    return _objects_of_arrays(text, fields, lambda arrays: F.array_size(arrays) == 1)
 
-    def unseal(parts: Column) -> Column:
-        objects = F.get(parts, 0)
-        intact = F.try_element_at(F.get(F.get(parts, 1), 0), F.lit("seal")) == seal
-        return F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects)
 
-    schema = "array<array<map<string,string>>>"
-    return _using(F.from_json(sealed, schema, {"allowSingleQuotes": "false"}), unseal)
+def objects_of_lines(text: Column, fields: Mapping[str, str]) -> Column:
+    """The objects of JSON Lines, or null unless every non-blank line is exactly one object."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    bracketed = F.transform(lines, lambda line: F.concat(F.lit("["), line, F.lit("]")))
 
+    def one_per_line(arrays: Column) -> Column:
+        singles = F.forall(arrays, lambda objects: F.array_size(objects) == 1)
+        return singles & (F.array_size(arrays) == F.array_size(lines))
 
-def objects_of_lines(text: Column) -> Column:
-    """The objects of JSON Lines, or null unless every non-blank line is exactly one object."""
+    return _objects_of_arrays(F.concat_ws(",", bracketed), fields, one_per_line)
 
-    def single_object(line: Column) -> Column:
-        objects = objects_of_array(F.concat(F.lit("["), line, F.lit("]")))
-        return _using(objects, lambda found: F.when(F.array_size(found) == 1, found))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return F.flatten(F.transform(lines, single_object))
+def _objects_of_arrays(
+    text: Column, fields: Mapping[str, str], has_shape: Callable[[Column], Column]
+) -> Column:
+    """The objects of comma-separated JSON arrays that pass ``has_shape``; otherwise null.
+
+    The text is parsed inside an envelope. The envelope's last key is reached only if every
+    bracket of the text closes and nothing else follows.
+    """
+    record = ", ".join(f"{key}: {kind}" for key, kind in fields.items())
+    envelope = F.from_json(
+        F.concat(F.lit('{"arrays": ['), text, F.lit('], "complete": true}')),
+        f"arrays array<array<struct<{record}>>>, complete boolean, damaged string",
+        _STRICT,
+    )
+
+    def opened(parsed: Column) -> Column:
+        objects = F.flatten(parsed["arrays"])
+        intact = parsed["complete"] & parsed["damaged"].isNull() & has_shape(parsed["arrays"])
+        return F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects)
+
+    # As the argument of a lambda, the envelope is parsed once however often it is mentioned.
+    return F.transform(F.array(envelope), opened)[0]
 
 
 def finite_number(text: Column) -> Column:
     """The finite number that a JSON value spells, quoted or not; null for anything else."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return _using(number, lambda value: F.when(F.abs(value) < float("inf"), value))
+    # A cast would also take Java's own spellings, such as 1d, 2f and 0x1p3.
+    number = F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
+    # The remainder leaves a finite number as it is and turns an infinite one into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
     """A finite number cut toward zero, stopping at the ends of the 64-bit range."""
-
-    def cut(value: Column) -> Column:
-        within_range = F.signum(value) * F.least(F.abs(value), F.lit(_LONG_LIMIT))
-        return within_range.try_cast("long")
-
-    return _using(finite_number(text), cut)
+    number = finite_number(text)
+    nearest_end = F.when(number > 0, 2**63 - 1).when(number < 0, -(2**63))
+    return F.coalesce(number.try_cast("long"), nearest_end)

@@ -1,12 +1,15 @@
 """What the streaming jobs have in common: a checkpoint, a trigger and a micro-batch handler."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlens.functions.times import POLL_INTERVAL
+from marketlens.sources.parquet_tables import PartitionedTable
 from marketlens.sources.warehouse import Warehouse
 
 
@@ -27,6 +30,12 @@ class StreamJob(ABC):
         """The folder of one of the job's own tables."""
         return self.warehouse.path(f"streams/{self.name}/{name}")
 
+    def table(
+        self, name: str, schema: StructType, partition: str, order: Sequence[str] = ()
+    ) -> PartitionedTable:
+        """One of the job's own partitioned tables."""
+        return PartitionedTable(self.spark, self.path(name), schema, partition, order)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream

@@ -12,7 +12,7 @@ from marketlens.operators.snapshots import current_snapshot, newest_stamp
 from marketlens.schema import BOOLEAN, LONG, QUOTE, TEXT, TIME, struct_of
 from marketlens.sources.folders import working_folder
 from marketlens.sources.landing import write_id
-from marketlens.sources.parquet_tables import PartitionedTable, VersionedTable
+from marketlens.sources.parquet_tables import VersionedTable
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.base import StreamJob
 
@@ -41,7 +41,7 @@ class RefreshStream(StreamJob):
         super().__init__(warehouse)
         typed_file = struct_of(_VERDICT, file_path=TEXT, records=ArrayType(QUOTE))
         entry = struct_of(_VERDICT, fetched_at=TIME)
-        self._files = PartitionedTable(self.spark, self.path("files"), typed_file, "epoch")
+        self._files = self.table("files", typed_file, "epoch")
         self._ledger = VersionedTable(self.spark, self.path("ledger"), entry)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -130,8 +130,8 @@ class RetireInputsStream(StreamJob):
         super().__init__(warehouse)
         record = struct_of(QUOTE, landed_as=TEXT, epoch=LONG)
         receipt = struct_of(file_path=TEXT, landed_as=TEXT, good=BOOLEAN, epoch=LONG)
-        self.records = PartitionedTable(self.spark, self.path("records"), record, "epoch")
-        self._receipts = PartitionedTable(self.spark, self.path("receipts"), receipt, "epoch")
+        self.records = self.table("records", record, "epoch")
+        self._receipts = self.table("receipts", receipt, "epoch")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         landing = self.warehouse.new_landing()

@@ -10,7 +10,7 @@ from marketlens.operators.prices import hourly_candles
 from marketlens.operators.trends import enters_strong_band, move_bands
 from marketlens.schema import DATE, DOUBLE, LONG, QUOTE, STORAGE_ORDER, TEXT, TIME, struct_of
 from marketlens.sources.folders import working_folder
-from marketlens.sources.parquet_tables import PartitionedTable, VersionedTable
+from marketlens.sources.parquet_tables import VersionedTable
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.base import StreamJob
 
@@ -69,9 +69,7 @@ class DedupQuotesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._quotes = PartitionedTable(
-            self.spark, self.path("quotes"), QUOTE, "fetched_at", STORAGE_ORDER
-        )
+        self._quotes = self.table("quotes", QUOTE, "fetched_at", order=STORAGE_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_quotes(stream)
@@ -97,9 +95,8 @@ class HourlyCandlesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        by_hour = {"partition": "hour_start", "order": ["id"]}
-        self._prices = PartitionedTable(self.spark, self.path("prices"), _PRICE, **by_hour)
-        self._candles = PartitionedTable(self.spark, self.path("candles"), _CANDLE, **by_hour)
+        self._prices = self.table("prices", _PRICE, "hour_start")
+        self._candles = self.table("candles", _CANDLE, "hour_start", order=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("hour_start", floor_time("fetched_at", HOUR)).select(*_PRICE.names)
@@ -127,10 +124,9 @@ class MoveAlertsStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        by_day = {"partition": "day", "order": ["id"]}
-        self._changes = PartitionedTable(self.spark, self.path("changes"), _CHANGE, **by_day)
-        self._closings = PartitionedTable(self.spark, self.path("closings"), _CLOSING, **by_day)
-        self._alerts = PartitionedTable(self.spark, self.path("alerts"), _ALERT, **by_day)
+        self._changes = self.table("changes", _CHANGE, "day")
+        self._closings = self.table("closings", _CLOSING, "day", order=["id"])
+        self._alerts = self.table("alerts", _ALERT, "day", order=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         change = F.col("price_change_pct_24h").alias("change_pct")

@@ -55,10 +55,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         assert len(row) == len(other) and all(map(_close, row, other)), f"{row} != {other}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path) -> None:
-    """The DataFrame has the column names, types and rows that DuckDB gives for the statement."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: Path) -> int:
+    """The DataFrame has the columns, types and rows of DuckDB's result. Returns the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, kinds)), (actual.dtypes, kinds)
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)

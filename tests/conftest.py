@@ -38,3 +38,18 @@ def data_root() -> Path:
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse, in a folder whose name needs escaping."""
     return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options for one test."""
+    originals = {}
+
+    def set_options(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in originals.items():
+        spark.conf.set(key, value)

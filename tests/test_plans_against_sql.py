@@ -1,14 +1,50 @@
-"""Every plan that has reference SQL gives the rows that DuckDB gives."""
+"""Every plan that has reference SQL gives the rows that DuckDB gives, whatever the tables hold."""
 
 import pytest
 
 from marketlens.plans.catalog import PLANS, reference_sql
-from tests.compare import assert_matches_sql
+from tests import odd_market
+from tests.compare import TABLES, assert_matches_sql
+from tests.samples import add_rows
 
 WITH_SQL = [name for name in PLANS if reference_sql(name)]
+WITHOUT_SQL = [name for name in PLANS if not reference_sql(name)]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("odd")
+    odd_market.write_tables(data_dir, seed=1)
+    return data_dir
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        add_rows(data_dir, table, [])
+    return data_dir
+
+
+def matching_rows(spark, name, data_dir) -> int:
+    return assert_matches_sql(PLANS[name](spark, str(data_dir)), reference_sql(name), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(PLANS[name](spark, str(data_dir)), reference_sql(name), data_dir)
+    assert matching_rows(spark, name, data_root / "sf0.01") > 0
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_odd_tables(spark, odd_tables, name):
+    assert matching_rows(spark, name, odd_tables) > 0
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_empty_tables(spark, empty_tables, name):
+    assert matching_rows(spark, name, empty_tables) <= 1
+
+
+@pytest.mark.parametrize("name", sorted(set(WITHOUT_SQL) - {"exploration_report"}))
+def test_empty_tables_give_no_rows(spark, empty_tables, name):
+    assert PLANS[name](spark, str(empty_tables)).collect() == []
