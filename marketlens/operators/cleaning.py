@@ -21,7 +21,7 @@ def fill_numeric_defaults(quotes: DataFrame) -> DataFrame:
 
 
 def normalize_identity(quotes: DataFrame) -> DataFrame:
-    """Give a missing id, ticker or name its default and upper-case the ticker. Nothing is trimmed."""
+    """Give missing text its default and upper-case the ticker. Nothing is trimmed."""
     return quotes.fillna(TEXT_DEFAULTS).withColumn("symbol", F.upper("symbol"))
 
 

@@ -14,6 +14,7 @@ from marketlens.operators.sequences import (
     sum_overall,
 )
 from marketlens.operators.sightings import sightings
+from marketlens.operators.skew import look_up
 from marketlens.schema import UNKNOWN
 from marketlens.sources.folders import checkpointed
 
@@ -47,9 +48,9 @@ def asset_identity_history(history: DataFrame) -> DataFrame:
 
     A cycle without the asset doesn't end a version; going back to an old label starts a new one.
     """
-    labels = sightings(history.where(_is_labelled()), F.min(F.struct("symbol", "name")).alias("label"))
+    label = F.min(F.struct("symbol", "name")).alias("label")
     compared = along_time(
-        labels,
+        sightings(history.where(_is_labelled()), label),
         ["id"],
         last_label=previous("label"),
         seen_before=sum_before(F.lit(1)),
@@ -76,19 +77,20 @@ def asset_identity_history(history: DataFrame) -> DataFrame:
 def asset_lineage(history: DataFrame) -> DataFrame:
     """Group the ids that ever shared a ticker and name, directly or through a chain of others.
 
-    A lineage is named after its smallest id. The holders of a label are each linked to the
-    smallest of them, not to one another, so a popular label makes no more links than it has ids.
+    A lineage is named after its smallest id. Each label is represented by its smallest holder,
+    and only an id with several labels links representatives. However many ids share a label, the
+    graph that has to be searched is therefore no larger than the number of renames.
     """
-    label = F.when(_is_labelled(), F.struct("symbol", "name")).alias("label")
-    holdings = checkpointed(history.where(is_identified()).select("id", label).distinct())
-    links = across(holdings.dropna(), ["label"], "id", parent=lowest_overall("id"))
-    roots = connected_roots(links.select("id", "parent").where(F.col("id") != F.col("parent")))
-    members = (
-        holdings.select("id", F.col("id").alias("parent"))
-        .unionByName(roots)
-        .groupBy("id")
-        .agg(F.min("parent").alias("lineage_id"))
+    label = F.when(_is_labelled(), F.array("symbol", "name")).otherwise(F.array("id"))
+    holdings = history.where(is_identified()).select("id", label.alias("label")).distinct()
+    represented = checkpointed(
+        across(holdings, ["label"], "id", stand_in=lowest_overall("id")).drop("label")
     )
+    anchors = represented.groupBy("id").agg(F.min("stand_in").alias("anchor"))
+    renames = look_up(represented, anchors, ["id"]).where(F.col("stand_in") != F.col("anchor"))
+    roots = connected_roots(renames.select("stand_in", "anchor").toDF("id", "parent"))
+    rooted = look_up(anchors, roots.toDF("anchor", "root"), ["anchor"])
+    members = rooted.select("id", F.coalesce("root", "anchor").alias("lineage_id"))
     return across(members, ["lineage_id"], "id", lineage_size=sum_overall(F.lit(1)))
 
 
@@ -122,13 +124,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest id in its neighbourhood."""
     edges = across(_both_ways(links), ["node"], "neighbour", lowest=lowest_overall("neighbour"))
-    return edges.where(F.col("neighbour") > F.col("node")).select(
-        F.col("neighbour").alias("id"), F.least("lowest", "node").alias("parent")
-    ).distinct()
+    larger = edges.where(F.col("neighbour") > F.col("node"))
+    return larger.select("neighbour", F.least("lowest", "node")).toDF("id", "parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each id and all its parents to the smallest of those parents."""
     edges = across(links, ["id"], "parent", lowest=lowest_overall("parent"))
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("id")).otherwise(F.col("parent"))
-    return edges.select(moved.alias("id"), F.col("lowest").alias("parent")).distinct()
+    return edges.select(moved, "lowest").toDF("id", "parent").distinct()

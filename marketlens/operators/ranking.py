@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import as_column
+from marketlens.operators.skew import sort_evenly
 from marketlens.sources.folders import checkpointed
 
 Columns = Sequence[Column | str]
@@ -67,11 +68,8 @@ def numbered(rows: DataFrame, order: Columns) -> DataFrame:
     so the result is checkpointed before the sizes of its parts are turned into offsets. The
     offsets are one row per task, which is why they can be broadcast.
     """
-    in_order = checkpointed(
-        rows.withColumn("_serial", F.monotonically_increasing_id())
-        .orderBy(*order, "_serial")
-        .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    place = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    in_order = checkpointed(sort_evenly(rows, *order).withColumns(place))
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_part"))
     offsets = in_order.groupBy("_part").agg((rows_so_far - F.max("_serial")).alias("_offset"))
     position = (F.col("_serial") + F.col("_offset")).cast("int").alias("position")

@@ -23,7 +23,8 @@ def sightings(quotes: DataFrame, *aggregates: Column) -> DataFrame:
 
 def observations(quotes: DataFrame) -> DataFrame:
     """The ``price`` of each asset in each cycle: the highest positive one stored."""
-    return sightings(quotes.where(F.col("current_price") > 0), F.max("current_price").alias("price"))
+    price = F.col("current_price")
+    return sightings(quotes.where(price > 0), F.max(price).alias("price"))
 
 
 def cycle_calendar(history: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ WITH covered AS (
     SELECT slot + INTERVAL 10 MINUTE AS gap_start, lead(slot) OVER (ORDER BY slot) AS gap_end
     FROM covered
 )
-SELECT *, date_diff('minute', gap_start, gap_end) // 10 AS missed FROM gaps WHERE gap_start < gap_end
+SELECT *, date_diff('minute', gap_start, gap_end) // 10 AS missed
+FROM gaps WHERE gap_start < gap_end
 """
 
 

@@ -35,7 +35,8 @@ WITH sightings AS (
     SELECT id, fetched_at, min([symbol, name]) AS label FROM market_history
     WHERE {_LABELLED} GROUP BY ALL
 ), marked AS (
-    SELECT *, label IS DISTINCT FROM lag(label) OVER (PARTITION BY id ORDER BY fetched_at) AS changed
+    SELECT *,
+           label IS DISTINCT FROM lag(label) OVER (PARTITION BY id ORDER BY fetched_at) AS changed
     FROM sightings
 ), versioned AS (
     SELECT *, (sum(changed::INT) OVER (PARTITION BY id ORDER BY fetched_at))::INT AS version

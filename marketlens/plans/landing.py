@@ -12,7 +12,8 @@ from marketlens.streaming.files import RefreshStream, RetireInputsStream
 
 _CHECKED = rf"""
 split AS (
-    SELECT *, [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '\S')] AS lines
+    SELECT *,
+           [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '\S')] AS lines
     FROM landing_files
 ), parsed AS (
     SELECT file_path, batch_id,

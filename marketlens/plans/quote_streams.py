@@ -41,7 +41,8 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_HOURLY_CANDLES_SQL = f"""
 WITH {sql.observations("feed_quotes")}
-SELECT id, date_trunc('hour', fetched_at) AS hour_start, {sql.CANDLE} FROM observations GROUP BY 1, 2
+SELECT id, date_trunc('hour', fetched_at) AS hour_start, {sql.CANDLE}
+FROM observations GROUP BY 1, 2
 """
 
 

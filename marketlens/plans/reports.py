@@ -16,6 +16,7 @@ from marketlens.sources.warehouse import Warehouse
 
 _GAINERS = ("price_change_pct_24h DESC", 10, "price_change_pct_24h > 0")
 _LOSERS = ("price_change_pct_24h", 10, "price_change_pct_24h < 0")
+_WIDEST = (f"{sql.RANGE} DESC", 15, "low_24h > 0 AND market_cap_rank <= 50")
 _MOVE = {**sql.NAMES, "change_24h_pct": sql.CHANGE_24H, "price_usd": sql.PRICE_USD}
 
 
@@ -61,12 +62,14 @@ FROM market_snapshot GROUP BY 1 ORDER BY 2 DESC, 1
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard and return the points of its seven charts."""
-    published = reports.refresh_dashboard(read_snapshot(spark, data_dir), Warehouse.temporary(spark))
+    snapshot = read_snapshot(spark, data_dir)
+    published = reports.refresh_dashboard(snapshot, Warehouse.temporary(spark))
     return published["charts"].select("chart", "position", "label", "value")
 
 
 def _chart(name: str, value: str, *selection) -> str:
-    return f"SELECT '{name}' AS chart, * FROM ({sql.listing(*selection, label='name', value=value)})"
+    points = sql.listing(*selection, label="name", value=value)
+    return f"SELECT '{name}' AS chart, * FROM ({points})"
 
 
 DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
@@ -75,9 +78,7 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
         _chart("gainers", sql.CHANGE_24H, *_GAINERS),
         _chart("losers", sql.CHANGE_24H, *_LOSERS),
         _chart("volume", sql.VOLUME_MN, "total_volume DESC", 15, "market_cap > 0"),
-        _chart(
-            "volatility", sql.RANGE, f"{sql.RANGE} DESC", 15, "low_24h > 0 AND market_cap_rank <= 50"
-        ),
+        _chart("volatility", sql.RANGE, *_WIDEST),
         _chart("ath", sql.ATH_GAP, "market_cap_rank", None, "market_cap_rank <= 20"),
         f"""
         SELECT 'sentiment', (row_number() OVER (ORDER BY assets DESC, bucket))::INT, bucket, assets

@@ -30,6 +30,7 @@ _STAMP_OPTION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITTEN_FILE = r"part-\d+-([0-9a-f-]{36})[.-]c\d+\.txt\z"
 _BATCH_FOLDER = r".*/batch(?:_id=|-)(-?\d+)/"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True}
 
 
 def write_id() -> Column:
@@ -73,13 +74,16 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
     A missing path is an error. A file of zero bytes hasn't been written yet and is passed over.
     """
-    return _as_landed(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    return _as_landed(spark.read.load(path, **_WHOLE_FILES))
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_landing`` as a stream. Files have to be complete when they appear."""
+    """``read_landing`` as a stream. Files have to be complete when they appear.
+
+    One that vanishes before it is read, because its cycle was landed again, is passed over.
+    """
     reader = spark.readStream.schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
-    return _as_landed(reader.load(folder, "binaryFile", recursiveFileLookup=True))
+    return _as_landed(reader.load(folder, **_WHOLE_FILES, ignoreMissingFiles=True))
 
 
 def _as_landed(binary_files: DataFrame) -> DataFrame:
@@ -115,19 +119,24 @@ class RunLanding:
         files = deliveries.select(self.landed_as(), "content")
         files.foreachPartition(partial(_write_files, self._folder.uri))
 
-    def files(self) -> DataFrame:
+    def files(self, **options: bool) -> DataFrame:
         """The files now in the folder, with paths relative to it."""
-        files = read_landing(self._folder.spark, self.path)
+        files = _as_landed(self._folder.spark.read.load(self.path, **_WHOLE_FILES, **options))
         return files.withColumn("file_path", F.substring_index("file_path", "/", -2))
 
     def retire(self, loaded: DataFrame) -> None:
-        """Have the executors remove those of the folder's files that ``loaded`` names.
+        """Have the executors remove the files that ``loaded`` names, and the folder if that is all.
 
         The names to remove come from listing the folder, so any other name has no effect, and
         neither has that of a file which is already gone.
         """
-        names = self.files().select("file_path").join(loaded, "file_path", "left_semi")
-        names.foreachPartition(partial(_remove_files, self._folder.uri))
+        if not self._folder.exists():
+            return
+        present = self.files(ignoreMissingFiles=True).select("file_path")
+        retired = present.join(loaded, "file_path", "left_semi")
+        retired.foreachPartition(partial(_remove_files, self._folder.uri))
+        if self.files(ignoreMissingFiles=True).isEmpty():
+            self._folder.remove()
 
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:

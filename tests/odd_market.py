@@ -108,7 +108,8 @@ def landing_files(rng: random.Random) -> list[dict]:
         *({"fetched_at": value} for value in ("2026-02-30 00:00:00", "2026-03-08T02:00:00", 5)),
         {"symbol": None},
     ]
-    quirks = [{}, {"id": None}, {"name": None}, {"ath": "1e3"}, {"market_cap_rank": -0.9}, {"x": {}}]
+    quirks = [{}, {"id": None}, {"name": None}, {"ath": "1e3"}]
+    quirks += [{"market_cap_rank": -0.9}, {"x": {}}]
     files = []
     for batch_id in rng.sample(range(-3_000_000, 3_000_000), 24):
         stamp = rng.choice(stamps)

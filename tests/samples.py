@@ -70,7 +70,9 @@ def _arrow_table(rows: Iterable[dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], columns: StructType = schema.QUOTE) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], columns: StructType = schema.QUOTE
+) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(_arrow_table(rows, columns), columns)
 

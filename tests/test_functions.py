@@ -1,7 +1,6 @@
 """Rounding, time arithmetic and JSON decoding, against Python's own."""
 
 import json
-import math
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -56,7 +55,10 @@ def test_time_conversions(spark):
     elsewhere = in_gap.replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(hours=7)))
     stamp = times.time_literal(elsewhere)
     converted = spark.range(1).select(
-        stamp, times.utc_time(F.lit(elsewhere)), times.stamp_number(stamp), times.microseconds(stamp)
+        stamp,
+        times.utc_time(F.lit(elsewhere)),
+        times.stamp_number(stamp),
+        times.microseconds(stamp),
     )
     elapsed = (in_gap - datetime.min) // timedelta.resolution
     assert rows_of(converted) == [(in_gap, in_gap, 20260308023007, elapsed)]
@@ -86,7 +88,7 @@ def test_whole_number_cuts_toward_zero_and_saturates(spark):
     assert evaluate(spark, json_records.whole_number, texts) == expected
 
 
-def damaged_copies(text: str, count: int) -> list[str]:
+def damaged_copies(text: str, count: int = 3000) -> list[str]:
     """Deliberately corrupted JSON, made up for the test: cut short, or with small random edits."""
     rng = random.Random(7)
     copies = [text[:length] for length in range(len(text) + 1)]
@@ -110,7 +112,7 @@ def object_count(decode) -> int | None:
 
 
 def test_arrays_are_accepted_exactly_when_python_accepts_them(spark):
-    texts = damaged_copies('[{"a": "x\\"y", "b": 1.5, "c": [1, {"d": "e"}]},\n {}, {"a": NaN}]', 3000)
+    texts = damaged_copies('[{"a": "x\\"y", "b": 1.5, "c": [1, {"d": "e"}]},\n {}, {"a": NaN}]')
     texts += ["[]", "{}", "null", "[null]", "[[]]", '[""]', "[1]", "[],[]", "[] x", "[]]}", "[{},]"]
 
     def count(text):
@@ -121,7 +123,7 @@ def test_arrays_are_accepted_exactly_when_python_accepts_them(spark):
 
 
 def test_lines_are_accepted_exactly_when_python_accepts_them(spark):
-    texts = damaged_copies('{"a": "x y", "b": -2e3, "c": [[1], "z"]}\r\n\n  \n{}\n{"a": null}\n', 3000)
+    texts = damaged_copies('{"a": "x y", "b": -2e3, "c": [[1], "z"]}\r\n\n  \n{}\n{"a": null}\n')
     texts += ["[]", "[{}]", "{} {}", "{},{}", "null", '{"a":\n1}', '{"a": " "}']
 
     def count(text):

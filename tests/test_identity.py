@@ -30,7 +30,7 @@ def test_lineage_follows_a_chain_and_a_popular_label_but_not_defaults(spark):
     clones = [quote(f"clone {index:03}", symbol="C", name="Clone") for index in range(500)]
     loners = [quote(id, symbol="", name="Same") for id in "pq"]
     loners += [quote(id, symbol="S", name="unknown") for id in "rs"]
-    bridge = [quote("unknown", symbol="C", name="Clone"), quote("unknown", symbol="L", name="Name 0")]
+    bridge = [row | {"id": "unknown"} for row in (clones[0], chain[0])]
     assert_rows(
         identity.asset_lineage(frame(spark, chain + clones + loners + bridge)),
         [

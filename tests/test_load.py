@@ -110,9 +110,9 @@ def test_loaded_batches_are_retired_and_a_bad_one_stays_whole(spark, warehouse,
         landed_file("good.json", 3, [quote("spoiled")]),
         landed_file("blank.json", 3, ""),
     )
-    for rows_at_start in (0, 2):
+    for held in (0, 2):
         audit = load.load_deliveries(deliveries, warehouse)
-        expected = [(1, 1, True, rows_at_start, 1, 1), (2, 1, True, 1, 2, 2), (3, 2, False, 2, None, 2)]
+        expected = [(1, 1, True, held, 1, 1), (2, 1, True, 1, 2, 2), (3, 2, False, 2, None, 2)]
         assert_rows(audit.select(*AUDIT), expected)
         assert values_of(warehouse.snapshot.read(), "id") == ["older"] * 2
     assert [path.parent.name for path in left_in_landing(warehouse)] == ["batch_id=3"] * 4

@@ -59,7 +59,7 @@ def test_along_matches_a_loop_whatever_the_blocks(spark, block_length):
 
 def test_exact_medians(spark):
     rng = random.Random(5)
-    groups = {f"size {size}": [rng.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 500, 501)}
+    groups = {str(size): [rng.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 500, 501)}
     groups["mostly copies"] = [0.0] * 400 + [-0.0] * 5 + [rng.random() for _ in range(200)]
     groups["two halves"] = [1.0] * 50 + [2.0] * 50
     rows = [(key, 0, value) for key, values in groups.items() for value in values]
@@ -70,7 +70,8 @@ def test_exact_medians(spark):
 def test_numbered_spreads_equal_rows_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [1.0] * 2000 + [step / 100 for step in range(400)]
-    listed = ranking.numbered(as_frame(spark, [("", 0, value) for value in values]), [F.desc("value")])
+    rows = as_frame(spark, [("", 0, value) for value in values])
+    listed = ranking.numbered(rows, [F.desc("value")])
     expected = list(enumerate(sorted(values, reverse=True), start=1))
     assert sorted(rows_of(listed, "position", "value")) == expected
     sizes = listed.groupBy(F.spark_partition_id()).count()

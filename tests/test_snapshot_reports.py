@@ -7,9 +7,9 @@ from tests.compare import rows_of, values_of
 from tests.samples import START, at, frame, quote
 
 COLUMNS = (
-    *("id", "symbol", "market_cap_rank", "current_price", "market_cap", "total_volume"),
-    *("high_24h", "low_24h", "price_change_pct_24h", "price_change_pct_7d", "ath", "ath_change_pct"),
-)
+    "id symbol market_cap_rank current_price market_cap total_volume high_24h low_24h "
+    "price_change_pct_24h price_change_pct_7d ath ath_change_pct"
+).split()
 ROWS = [
     ("a1", "BTC", 1, 50000, 1.5e12, 3e10, 51000, 50000, 5, 2, 100000, -50),
     ("a2", "ETH", 2, 2500, 9e11, 4.5e10, 2750, 2500, 6, -3, 4000, -37.5),
@@ -105,8 +105,8 @@ def test_total_cap_label(spark, cap, label):
 
 def test_shares_of_a_worthless_market_are_null(spark):
     snapshot = frame(spark, [quote("btc", market_cap=0)])
-    for analysis in (market_cap.dominance, market_cap.tier_concentration, dashboard.dashboard_cards):
-        assert values_of(analysis(snapshot), "dominance_pct") == [None]
+    for shares in (market_cap.dominance, market_cap.tier_concentration, dashboard.dashboard_cards):
+        assert values_of(shares(snapshot), "dominance_pct") == [None]
 
 
 def test_equal_caps_are_not_above_their_mean(spark):
@@ -148,6 +148,6 @@ def share_out_repeatedly(caps: list[float], ceiling: float) -> list[float]:
     ],
 )
 def test_capped_weights_are_where_repeated_sharing_ends(spark, caps, ceiling):
-    snapshot = frame(spark, [quote(f"{index:03}", market_cap=cap) for index, cap in enumerate(caps)])
+    snapshot = frame(spark, [quote(f"{n:03}", market_cap=cap) for n, cap in enumerate(caps)])
     weights = market_cap.capped_dominance_weights(snapshot, ceiling).orderBy("id")
     assert values_of(weights, "weight_pct") == pytest.approx(share_out_repeatedly(caps, ceiling))

@@ -64,7 +64,8 @@ def test_shuffled_arrivals_with_a_crash_in_between(deliver, tmp_path, job_type,
 
 def test_late_files_extend_replace_and_withdraw_cycles(deliver, warehouse):
     def land(path, batch_id, content):
-        history = deliver(files.RefreshStream, "landing_files", [landed_file(path, batch_id, content)])
+        arrival = landed_file(path, batch_id, content)
+        history = deliver(files.RefreshStream, "landing_files", [arrival])
         published = warehouse.snapshot.read()
         assert_rows(history.where("in_snapshot").drop("in_snapshot"), published)
         return ["".join(sorted(values_of(table, "id"))) for table in (history, published)]
@@ -123,7 +124,7 @@ def test_only_bad_files_stay_in_the_landing_folder(deliver, warehouse):
 
 
 def test_a_late_price_can_raise_the_low_of_its_hour(deliver):
-    first = [feed_quote("a", at(hours=2), current_price=1), feed_quote("a", at(hours=2.5), current_price=3)]
+    first = [feed_quote("a", at(hours=h), current_price=price) for h, price in [(2, 1), (2.5, 3)]]
     deliver(quotes.HourlyCandlesStream, "feed_quotes", first + [feed_quote("b", at(days=400))])
     late = [feed_quote("a", at(hours=2), current_price=5)]
     candles = deliver(quotes.HourlyCandlesStream, "feed_quotes", late)
