@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +51,20 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=60)
 
 
-def _fetch(args: argparse.Namespace) -> int:
-    """Land the feed's cycles as cleaned JSON. Exits with 1 if a cycle failed."""
-    outcomes = fetch.fetch_to_landing(_responses(args), args.landing, _warehouse(args))
-    _show(outcomes.orderBy("fetched_at"), args)
-    return 0 if outcomes.where(~F.col("fetched")).isEmpty() else 1
+def _once_or_scheduled(run: Callable[[], int], args: argparse.Namespace) -> int | None:
+    return refresh.repeat(run, args.every) if args.every else run()
+
+
+def _fetch(args: argparse.Namespace) -> int | None:
+    """Land the feed's cycles as cleaned JSON. Run once, it exits with 1 if a cycle failed."""
+    warehouse = _warehouse(args)
+
+    def run() -> int:
+        outcomes = fetch.fetch_to_landing(_responses(args), args.landing, warehouse)
+        _show(outcomes.orderBy("fetched_at"), args)
+        return 0 if outcomes.where(~F.col("fetched")).isEmpty() else 1
+
+    return _once_or_scheduled(run, args)
 
 
 def _load(args: argparse.Namespace) -> int:
@@ -76,7 +85,7 @@ def _rejects(args: argparse.Namespace) -> None:
     faults.orderBy("file_path", "record_no", "field").show(args.rows, truncate=False)
 
 
-def _refresh(args: argparse.Namespace) -> int:
+def _refresh(args: argparse.Namespace) -> int | None:
     """Fetch and then load, once or on a schedule. Run once, it exits with 1 if a cycle failed."""
     warehouse = _warehouse(args)
 
@@ -87,10 +96,7 @@ def _refresh(args: argparse.Namespace) -> int:
             reports.refresh_dashboard(warehouse.snapshot.read(), warehouse)
         return 0 if entries.where(~F.col("loaded")).isEmpty() else 1
 
-    if args.every is None:
-        return run()
-    refresh.repeat(run, args.every)
-    return 0
+    return _once_or_scheduled(run, args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -214,12 +220,12 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*optional, *for_warehouse, "--master", "--rows"):
             sub.add_argument(option, **_OPTIONS[option])
 
-    feed, paging, delivery = ["--url", "--data"], ["--pages", "--per-page"], ["--landing", "--data"]
-    schedule = [*paging, "--every", "--no-history", "--dashboard"]
-    command("fetch", _fetch, ["--warehouse", "--landing"], feed, paging)
+    feed, delivery = ["--url", "--data"], ["--landing", "--data"]
+    polling = ["--pages", "--per-page", "--every"]
+    command("fetch", _fetch, ["--warehouse", "--landing"], feed, polling)
     command("load", _load, ["--warehouse"], delivery)
     command("rejects", _rejects, ["--landing"])
-    command("refresh", _refresh, ["--warehouse"], feed, schedule)
+    command("refresh", _refresh, ["--warehouse"], feed, [*polling, "--no-history", "--dashboard"])
     command("stream", _stream, ["job", "--warehouse"], delivery, ["--every"])
     command("append-history", _append_history, ["--warehouse", "--data"])
     command("upsert-latest", _upsert_latest, ["--warehouse", "--data"])

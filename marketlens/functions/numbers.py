@@ -19,6 +19,11 @@ def rounded(value: Column | str, digits: int) -> Column:
     return F.rint(as_column(value) * scale) / scale + 0.0
 
 
+def quotient(dividend: Column | str, divisor: Column | int) -> Column:
+    """How many whole times ``divisor`` fits, as an exact ``bigint``. Both may be intervals."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
 def percent_of(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100``, or null where ``whole`` is zero."""
     return F.try_divide(part, whole) * 100

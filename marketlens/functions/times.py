@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import as_column
+from marketlens.functions.numbers import as_column, quotient
 
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
@@ -31,22 +31,20 @@ def day_of(stamp: Column | str = "fetched_at") -> Column:
     return as_column(stamp).cast("date")
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """The whole seconds from one stamp to another."""
-    return (as_column(later) - as_column(earlier)).cast("long")
+def steps_between(earlier: Column | str, later: Column | str, step: timedelta) -> Column:
+    """The whole steps from one stamp to another."""
+    return quotient(as_column(later) - as_column(earlier), F.lit(step))
 
 
 def microseconds(stamp: Column | str) -> Column:
-    """A stamp as a count of microseconds, which range frames and sort keys can work with."""
-    elapsed = as_column(stamp) - time_literal(datetime.min)
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("long")
+    """A stamp as a positive count of microseconds."""
+    return steps_between(time_literal(datetime.min), stamp, timedelta.resolution)
 
 
 def floor_time(stamp: Column | str, step: timedelta) -> Column:
     """The start of the ``step``-long interval that holds the stamp, counting from midnight."""
     origin = time_literal(datetime.min)
-    elapsed = seconds_between(origin, stamp)
-    return origin + F.lit(SECOND) * (elapsed - elapsed % (step // SECOND))
+    return origin + F.lit(step) * steps_between(origin, stamp, step)
 
 
 def utc_time(instant: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import as_column
 from marketlens.functions.times import day_of
-from marketlens.operators.skew import share_count
+from marketlens.session import share_count
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,7 @@ def along_time(rows: DataFrame, keys: Sequence[str], /, **wanted: Carried) -> Da
 
 def across(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **wanted: Carried) -> DataFrame:
     """``along`` for the ``*_overall`` values, which need no order: the blocks are hash buckets."""
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(share_count(rows)))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(share_count(rows.sparkSession)))
     return along(rows, keys, spread_by, salt, **wanted)
 
 
@@ -152,7 +152,7 @@ def along_values(
     Equal values are first collapsed into one row that counts them in ``copies``. The blocks are
     cut at approximate quantiles, which decide how evenly the work is spread but not the result.
     """
-    blocks = share_count(rows)
+    blocks = share_count(rows.sparkSession)
     quantiles = rows.approxQuantile(value, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
     splits = sorted({-math.inf, 0.0, *quantiles, math.inf})
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))

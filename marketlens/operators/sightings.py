@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.measures import is_identified
 from marketlens.operators.sequences import along_time, previous, sum_before, sum_overall
-from marketlens.sources.folders import checkpointed
-
-# A calendar row takes about 40 bytes, and a million cycles are 19 years of polls.
-_MAX_BROADCAST_CYCLES = 1_000_000
+from marketlens.operators.skew import broadcast_if_small
 
 
 def sightings(quotes: DataFrame, *aggregates: Column) -> DataFrame:
@@ -40,11 +37,5 @@ def cycle_calendar(history: DataFrame) -> DataFrame:
 
 
 def with_cycles(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the columns of the history's ``cycle_calendar`` to ``rows``.
-
-    The calendar is counted and then broadcast. Should it be too large for that, the join is a
-    shuffle in which adaptive execution splits the hot cycles.
-    """
-    calendar = checkpointed(cycle_calendar(history))
-    strategy = "broadcast" if calendar.count() <= _MAX_BROADCAST_CYCLES else "merge"
-    return rows.join(calendar.hint(strategy), "fetched_at")
+    """Add the columns of the history's ``cycle_calendar`` to ``rows``."""
+    return rows.join(broadcast_if_small(cycle_calendar(history)), "fetched_at")

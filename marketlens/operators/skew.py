@@ -1,8 +1,8 @@
-"""A join and a sort that spread a hot key over many tasks.
+"""Joins and a sort that keep a hot key from landing in one task.
 
 Adaptive execution judges skew by compressed bytes, so it overlooks a mass of identical rows, and
-a range sort never splits equal keys. So both operators salt their keys. Making the salt reads
-every column of the rows, so callers select what they need first.
+a range sort never splits equal keys. So ``look_up`` and ``sort_evenly`` salt their keys. Making
+the salt reads every column of the rows, so callers select what they need first.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_SHARES = 64
-_MAX_SHARES = 20_000
+from marketlens.session import share_count
+from marketlens.sources.folders import checkpointed
 
+# This many rows of a few numbers each take some tens of megabytes.
+_MAX_BROADCAST_ROWS = 1_000_000
 
-def share_count(rows: DataFrame) -> int:
-    """Into how many even shares to divide the work: about one per shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, _MIN_SHARES), _MAX_SHARES)
+
+def broadcast_if_small(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of a few fixed-width columns and mark it for the join that suits its size.
+
+    A broadcast leaves the other side where it is, hot keys and all. Beyond ``max_rows`` the join
+    is a shuffle, in which adaptive execution splits the hot partitions.
+    """
+    counted = checkpointed(table)
+    return counted.hint("broadcast" if counted.count() <= max_rows else "merge")
 
 
 def _salted(rows: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     into that many parts, and its row of the table is copied for every part. All copies together
     are therefore about as many as the shares at most.
     """
-    shares, key = share_count(rows), F.xxhash64(*keys)
+    shares, key = share_count(rows.sparkSession), F.xxhash64(*keys)
     sketch = F.call_function("approx_top_k", key, F.lit(shares), F.lit(10 * shares))
     total, frequent = rows.agg(F.count("*"), sketch).first()
     hot = {item: parts for item, count in frequent if (parts := count * shares // total) > 1}

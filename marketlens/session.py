@@ -6,16 +6,15 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits hot join keys and sizes the files that the tables write.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Without this, a job that runs for months would never free its lineage checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column costs more than most of the reports do.
+    # Recording a Python call site for every column slows down building the wider plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_SHARES = 64
+_MAX_SHARES = 20_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +24,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def share_count(spark: SparkSession) -> int:
+    """Into how many even shares to divide a piece of work: about one per shuffle partition."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, _MIN_SHARES), _MAX_SHARES)

@@ -37,7 +37,11 @@ class Folder:
         """The names of the folder's entries, sorted; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joining the paths in the JVM saves two calls from Python for every entry.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def touch(self, name: str) -> None:
         """Add an empty file, which appears atomically on every file system."""

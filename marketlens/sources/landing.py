@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.times import stamp_number, utc_time
 from marketlens.schema import QUOTE, QUOTE_COLUMNS
+from marketlens.session import share_count
 from marketlens.sources.folders import Folder, RunFolder
 from marketlens.sources.tables import FILE_STREAM_OPTIONS
 
@@ -120,9 +121,11 @@ class RunLanding:
         files.foreachPartition(partial(_write_files, self._folder.uri))
 
     def files(self, **options: bool) -> DataFrame:
-        """The files now in the folder, with paths relative to it."""
-        files = _as_landed(self._folder.spark.read.load(self.path, **_WHOLE_FILES, **options))
-        return files.withColumn("file_path", F.substring_index("file_path", "/", -2))
+        """The files now in the folder, with paths relative to it and many to a task."""
+        spark = self._folder.spark
+        files = _as_landed(spark.read.load(self.path, **_WHOLE_FILES, **options))
+        relative = F.substring_index("file_path", "/", -2)
+        return files.withColumn("file_path", relative).coalesce(share_count(spark))
 
     def retire(self, loaded: DataFrame) -> None:
         """Have the executors remove the files that ``loaded`` names, and the folder if that is all.

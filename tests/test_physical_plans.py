@@ -109,6 +109,12 @@ def test_look_up_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(salted) < 1 / 4 and largest_task_share(plain) > 1 / 3
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, explain, max_rows, join):
+    table = skew.broadcast_if_small(spark.range(5), max_rows)
+    assert join in explain(spark.range(9).join(table, "id"))
+
+
 def test_sort_evenly_spreads_a_hot_key(skewed):
     in_order = skew.sort_evenly(skewed, "key").withColumn("task", F.spark_partition_id())
     keys, tasks = zip(*in_order.collect())
