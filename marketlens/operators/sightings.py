@@ -39,3 +39,19 @@ def cycle_calendar(history: DataFrame) -> DataFrame:
 def with_cycles(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add the columns of the history's ``cycle_calendar`` to ``rows``."""
     return rows.join(broadcast_if_small(cycle_calendar(history)), "fetched_at")
+
+
+def cycle_returns(history: DataFrame) -> DataFrame:
+    """The ``log_return`` of every asset in each ``cycle`` that follows one where it was priced."""
+    linked = along_time(
+        observations(history),
+        ["id"],
+        last_seen=previous("fetched_at"),
+        last_price=previous("price"),
+    )
+    return (
+        with_cycles(linked, history)
+        .where(F.col("last_seen") == F.col("previous_cycle_at"))
+        .withColumn("log_return", F.ln(F.col("price") / F.col("last_price")))
+        .select("id", "fetched_at", "cycle", "log_return")
+    )

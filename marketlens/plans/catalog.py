@@ -17,6 +17,7 @@ from marketlens.plans import (
     movers,
     prices,
     profile,
+    quality,
     quote_streams,
     reports,
     snapshots,
@@ -30,7 +31,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     *(feed, cleaning, landing, upkeep, quote_streams, reports),
     *(profile, market_cap, movers, trading, highs, snapshots),
-    *(cycles, prices, trends, identity, models),
+    *(cycles, prices, trends, identity, quality, models),
 )
 
 PLANS: dict[str, Plan] = {

@@ -150,6 +150,20 @@ FROM cycles LEFT JOIN steps USING (n)
 """
 
 
+def market_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each asset with at least 30 returns follows the chained market index."""
+    return cycles.market_betas(read_history(spark, data_dir))
+
+
+MARKET_BETAS_SQL = f"""
+WITH {sql.observations()}, {sql.CYCLES}, {sql.MOVES}
+SELECT id, count(*) AS returns, nullif(regr_slope(log_return, ln(growth)), 'NaN') AS beta,
+       nullif(corr(log_return, ln(growth)) ** 2, 'NaN') AS r_squared
+FROM moves JOIN ({CHAINED_MARKET_INDEX_SQL}) USING (fetched_at)
+WHERE members > 0 GROUP BY id HAVING count(*) >= 30
+"""
+
+
 def missed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in which the 10-minute schedule stored nothing."""
     return cycles.missed_cycles(read_history(spark, data_dir))

@@ -110,14 +110,9 @@ def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETURN_CORRELATIONS_SQL = f"""
-WITH {sql.observations()}, {sql.CYCLES}, numbered AS (
-    SELECT id, n, price FROM observations JOIN cycles USING (fetched_at)
-), moves AS (
-    SELECT now.id, now.n, ln(now.price / old.price) AS log_return
-    FROM numbered now JOIN numbered old ON old.id = now.id AND old.n = now.n - 1
-)
+WITH {sql.observations()}, {sql.CYCLES}, {sql.MOVES}
 SELECT a.id AS id_a, b.id AS id_b, count(*) AS shared,
        corr(a.log_return, b.log_return) AS correlation
-FROM moves a JOIN moves b ON a.n = b.n AND a.id < b.id GROUP BY 1, 2
+FROM moves a JOIN moves b ON a.fetched_at = b.fetched_at AND a.id < b.id GROUP BY 1, 2
 HAVING shared >= 30 AND isfinite(correlation) AND correlation >= 0.8
 """

@@ -90,6 +90,16 @@ CYCLES = """
     )
 """
 
+# Needs ``observations`` and ``cycles``.
+MOVES = """
+    numbered AS (
+        SELECT * FROM observations JOIN cycles USING (fetched_at)
+    ), moves AS (
+        SELECT now.id, now.fetched_at, ln(now.price / old.price) AS log_return
+        FROM numbered now JOIN numbered old ON old.id = now.id AND old.n = now.n - 1
+    )
+"""
+
 
 def json_number(key: str) -> str:
     """The value of a key of the JSON object ``item`` as a double."""

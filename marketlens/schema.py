@@ -73,8 +73,8 @@ FEED_KEY = {name: _RENAMED.get(name, name) for name in QUOTE_COLUMNS if name !=
 # The fields of a feed record that are kept, under the feed's names. Any of them may be null.
 FEED_RECORD = struct_of(**{key: QUOTE[name].dataType for name, key in FEED_KEY.items()})
 
-# A decoded feed record together with the stamp of its cycle.
-FEED_QUOTE = struct_of(FEED_RECORD, fetched_at=TIME)
+# A decoded feed record together with the stamp of its cycle and the time at which it arrived.
+FEED_QUOTE = struct_of(FEED_RECORD, fetched_at=TIME, received_at=TIME)
 
 # The answer to one request for a page. Status and body are null after a timeout.
 FEED_RESPONSE = struct_of(

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import timedelta
+from itertools import cycle
 from pathlib import Path
 
 from marketlens.schema import FEED_KEY, NUMERIC_COLUMNS
@@ -53,6 +54,7 @@ def history(rng: random.Random) -> list[dict]:
             for _ in range(rng.choice([0, 1, 1, 1, 2])):
                 rows += [quote(id, stamp, **_values(rng))] * rng.choice([1, 1, 3])
         level *= math.exp(rng.gauss(0, 0.05))
+        rows.append(quote("pegged", stamp, current_price=1.0 + (stamp.hour in (3, 10, 12))))
         for twin in range(4):
             if rng.random() < 0.9:
                 price = (twin + 1) * level * math.exp(rng.gauss(0, 0.008 * twin))
@@ -72,7 +74,8 @@ def feed_quotes(rng: random.Random) -> list[dict]:
     crowded = [feed_quote(f"n{index % 90}", stamps[5], **_values(rng)) for index in range(280)]
     rows += crowded
     rng.shuffle(rows)
-    return rows
+    delays = cycle(timedelta(seconds=seconds) for seconds in (-1.5, 0.9, 600, 600.001, 90_000))
+    return [row | {"received_at": row["fetched_at"] + next(delays)} for row in rows]
 
 
 def feed_pages(rng: random.Random) -> list[dict]:
@@ -81,7 +84,7 @@ def feed_pages(rng: random.Random) -> list[dict]:
     def records() -> list[dict]:
         found = [feed_quote(rng.choice(IDS), **_values(rng)) for _ in range(rng.randrange(4))]
         for record in found:
-            record["fetched_at"] = {"ignored": [1]}
+            record["fetched_at"] = record["received_at"] = {"ignored": [1]}
             key = FEED_KEY[rng.choice(NUMERIC_COLUMNS)]
             record[key] = rng.choice([None, "1.5", 3.9, "2e3"] * 6 + ["n/a", math.inf, True])
             record["market_cap_rank"] = rng.choice([1, 7.9, -0.5, None] * 5 + [-3, 2**32])

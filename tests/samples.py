@@ -41,7 +41,7 @@ def quote(id: str = "a", fetched_at: datetime = START, **values) -> dict:
 
 def feed_quote(id: str | None = "a", fetched_at: datetime = START, **values) -> dict:
     """The same as a decoded feed record. Values are given under their stored names."""
-    stored = quote(id, fetched_at, **values)
+    stored = {"received_at": fetched_at} | quote(id, fetched_at, **values)
     return {schema.FEED_KEY.get(name, name): value for name, value in stored.items()}
 
 
