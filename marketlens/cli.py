@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,23 @@ _QUOTE_STREAMS = {
 
 
 def _spark(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master)
+    spark = build_session(args.master)
+    # Spark warns about every window without keys. Here those only ever hold a row per day or task.
+    log_settings = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    log_settings.setLevel("org.apache.spark.sql.execution.window", "ERROR")
+    return spark
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_spark(args), args.warehouse, args.database)
 
 
+def _published(warehouse: Warehouse) -> DataFrame:
+    if warehouse.snapshot.current() is None:
+        raise FileNotFoundError(f"no snapshot has been published in {warehouse.root}")
+    return warehouse.snapshot.read()
+
+
 def _responses(args: argparse.Namespace) -> DataFrame:
     if args.url:
         return LiveFeed(args.url, args.pages, args.per_page).poll(_spark(args))
@@ -137,21 +149,21 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> None:
     """Inspect the published snapshot."""
-    lines = reports.inspect_snapshot(_warehouse(args).snapshot.read())
+    lines = reports.inspect_snapshot(_published(_warehouse(args)))
     _show(lines.orderBy("section", "position"), args)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Publish the dashboard's charts and cards, and print their folder."""
     warehouse = _warehouse(args)
-    reports.refresh_dashboard(warehouse.snapshot.read(), warehouse)
+    reports.refresh_dashboard(_published(warehouse), warehouse)
     print(warehouse.dashboard.current())
 
 
 def _explore(args: argparse.Namespace) -> None:
     """Publish the 28 standard analyses, and print their folder."""
     warehouse = _warehouse(args)
-    reports.explore(warehouse.snapshot.read(), warehouse.history.read(), warehouse)
+    reports.explore(_published(warehouse), warehouse.history.read(), warehouse)
     print(warehouse.exploration.current())
 
 
@@ -239,8 +251,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
+    """Run one command. The exit code is 1 if data was rejected and 2 if an argument is wrong."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"marketlens: error: {error}", file=sys.stderr)
+        return 2

@@ -40,8 +40,8 @@ def _listing(
 
 def first_rows(rows: DataFrame, order: Columns, n: int) -> DataFrame:
     """The first ``n`` rows with their ``position``. Each task passes on only its own best ``n``."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).withColumn("position", position)
+    firsts = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return firsts.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def first_rows_per_group(rows: DataFrame, keys: Columns, order: Columns, n: int) -> DataFrame:

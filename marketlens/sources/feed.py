@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -51,6 +51,12 @@ class LiveFeed:
     connections: int = 4
     transport: Callable[[str, float], Response] = http_get
 
+    def __post_init__(self) -> None:
+        if urlsplit(self.url).scheme not in ("http", "https"):
+            raise ValueError(f"not an HTTP address: {self.url}")
+        if min(self.pages, self.per_page, self.connections) < 1:
+            raise ValueError("pages, per_page and connections have to be at least 1")
+
     def page_url(self, page: int) -> str:
         """The address of one page, counting from 1."""
         # The query parameters that the feed's listing endpoint expects.

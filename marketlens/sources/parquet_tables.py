@@ -136,7 +136,7 @@ class CatalogTable(VersionedTable):
 
     def _point_at(self, version: str) -> None:
         database = self.name.partition(".")[0]
-        folders = {"home": f"{self.path}/_database", "version": version}
+        folders = {"home": Folder(self.spark, f"{self.path}/_database").path, "version": version}
         for statement in (
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home",
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()})"

@@ -59,7 +59,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, columns: StructType, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, table_path(data_dir, name)).exists():
-        raise FileNotFoundError(table_path(data_dir, name))
+        raise FileNotFoundError(f"no such table: {table_path(data_dir, name)}")
     # A file stream takes a plain path for a folder, while a pattern may match a single file too.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(columns).options(**FILE_STREAM_OPTIONS).parquet(pattern)
