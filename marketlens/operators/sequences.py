@@ -2,9 +2,9 @@
 
 A plain window sorts each group in a single task, and one asset or one cycle may hold a third of
 the table. Here a group is cut into consecutive *blocks*: days for a time series, quantile ranges
-for a sequence of values. Each block is summarised in one row, a small window over the summaries
-works out what every block inherits from the others, and a window inside each block finishes the
-job. The result is exactly that of the plain window.
+for a sequence of values. Each block is summarised in one row, and a small window over the
+summaries works out what every block inherits from the others. That row is put in front of the
+block, where a second window finishes the job. The result is exactly that of the plain window.
 """
 
 import math
@@ -27,85 +27,77 @@ class Carried:
 
     value: Column | str
     side: Literal["before", "after", "overall"]
-    # The aggregate over a window frame.
-    running: Callable[[Column], Column]
-    # Merges the result from inside the block with the one from the other blocks.
-    merge: Callable[[Column, Column], Column] = F.coalesce
-    # The aggregate over a block given the order column, where order matters.
-    ordered_summary: Callable[[Column, str], Column] | None = None
-
-    def of_block(self, order: str) -> Column:
-        """The aggregate that summarises a block."""
-        value = as_column(self.value)
-        return self.ordered_summary(value, order) if self.ordered_summary else self.running(value)
-
-    def over(self, value: Column, group: WindowSpec, order: str) -> Column:
-        """The aggregate of ``value`` over this side of the current row.
-
-        Looking ahead sorts backwards, because Spark needs linear time for a growing frame but
-        quadratic time for a shrinking one.
-        """
-        if self.side == "overall":
-            return self.running(value).over(group)
-        direction = F.asc(order) if self.side == "before" else F.desc(order)
-        frame = group.orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-        return self.running(value).over(frame)
+    # An aggregate that can also be applied to its own results, as a sum or a maximum can.
+    fold: Callable[[Column], Column]
+    # The result where there is nothing to fold.
+    empty: int | None = None
+    # For a fold that depends on order: picks a block's value by the order column.
+    pick: Callable[[Column, Column], Column] | None = None
+
+    def inherited(self, value: Column, keys: Sequence[str], order: str) -> Column:
+        """For rows grouped by block: the fold over the other blocks on this side."""
+        if self.pick:
+            summary = self.pick(value, F.when(value.isNotNull(), F.col(order)))
+        else:
+            summary = self.fold(value)
+        blocks = Window.partitionBy(*keys)
+        frame = blocks if self.side == "overall" else self._approaching(blocks, "_block")
+        return self.fold(summary).over(frame)
+
+    def finished(self, value: Column, keys: Sequence[str], order: str) -> Column:
+        """For a block's rows, led by one without an order that holds what the block inherits."""
+        frame = self._approaching(Window.partitionBy(*keys, "_block"), order)
+        result = (F.first if self.side == "overall" else self.fold)(value).over(frame)
+        return F.coalesce(result, F.lit(self.empty))
+
+    def _approaching(self, group: WindowSpec, order: str) -> WindowSpec:
+        # Looking ahead sorts backwards: a growing frame takes linear time, a shrinking one not.
+        direction = F.desc_nulls_first if self.side == "after" else F.asc_nulls_first
+        return group.orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _add(near: Column, far: Column) -> Column:
-    return F.coalesce(far + near, far, near, F.lit(0))
-
-
-def _multiply(near: Column, far: Column) -> Column:
-    return F.coalesce(far * near, far, near, F.lit(1))
-
-
 def previous(value: Column | str) -> Carried:
     """The nearest earlier value that isn't null."""
-    return Carried(value, "before", _nearest, ordered_summary=_at_edge(F.max_by))
+    return Carried(value, "before", _nearest, pick=F.max_by)
 
 
 def following(value: Column | str) -> Carried:
     """The nearest later value that isn't null."""
-    return Carried(value, "after", _nearest, ordered_summary=_at_edge(F.min_by))
-
-
-def _at_edge(pick: Callable[[Column, Column], Column]) -> Callable[[Column, str], Column]:
-    return lambda value, order: pick(value, F.when(value.isNotNull(), F.col(order)))
+    return Carried(value, "after", _nearest, pick=F.min_by)
 
 
 def highest_before(value: Column | str) -> Carried:
     """The highest earlier value; null for the first row."""
-    return Carried(value, "before", F.max, F.greatest)
+    return Carried(value, "before", F.max)
+
+
+def lowest_overall(value: Column | str) -> Carried:
+    """The lowest value of the whole sequence."""
+    return Carried(value, "overall", F.min)
 
 
 def sum_before(value: Column | str) -> Carried:
     """The sum of the earlier values; 0 for the first row."""
-    return Carried(value, "before", F.sum, _add)
+    return Carried(value, "before", F.sum, empty=0)
 
 
 def sum_after(value: Column | str) -> Carried:
     """The sum of the later values; 0 for the last row."""
-    return Carried(value, "after", F.sum, _add)
+    return Carried(value, "after", F.sum, empty=0)
 
 
 def sum_overall(value: Column | str) -> Carried:
     """The sum over the whole sequence."""
-    return Carried(value, "overall", F.sum, lambda near, far: far)
-
-
-def lowest_overall(value: Column | str) -> Carried:
-    """The lowest value of the whole sequence."""
-    return Carried(value, "overall", F.min, lambda near, far: far)
+    return Carried(value, "overall", F.sum)
 
 
 def product_before(value: Column | str) -> Carried:
     """The product of the earlier values; 1 for the first row."""
-    return Carried(value, "before", F.product, _multiply)
+    return Carried(value, "before", F.product, empty=1)
 
 
 def along(
@@ -113,24 +105,20 @@ def along(
 ) -> DataFrame:
     """Add one column per keyword, computed along ``order`` within each group of ``keys``.
 
-    ``order`` has to be unique within a group, ``block`` must never decrease as ``order`` grows,
-    and neither they nor the keys may be null.
+    ``order`` has to be unique within a group and never null, and ``block`` must not decrease as
+    ``order`` grows.
     """
-    blocked = rows.withColumn("_block", block)
-    across_blocks = Window.partitionBy(*keys)
-    within_block = Window.partitionBy(*keys, "_block")
-    inherited = blocked.groupBy(*keys, "_block").agg(
-        *(
-            carried.over(carried.of_block(order), across_blocks, "_block").alias(name)
-            for name, carried in wanted.items()
-        )
+    values = {name: as_column(carried.value) for name, carried in wanted.items()}
+    blocked = rows.withColumns({"_block": block, **values})
+    leaders = blocked.groupBy(*keys, "_block").agg(
+        *(wanted[name].inherited(F.col(name), keys, order).alias(name) for name in wanted)
     )
-    results = (
-        carried.merge(carried.over(as_column(carried.value), within_block, order), F.col(name))
-        for name, carried in wanted.items()
+    return (
+        blocked.unionByName(leaders, allowMissingColumns=True)
+        .withColumns({name: wanted[name].finished(F.col(name), keys, order) for name in wanted})
+        .where(F.col(order).isNotNull())
+        .drop("_block")
     )
-    joined = blocked.join(inherited, [*keys, "_block"], "left")
-    return joined.select(*rows.columns, *results).toDF(*rows.columns, *wanted)
 
 
 def along_time(rows: DataFrame, keys: Sequence[str], /, **wanted: Carried) -> DataFrame:
