@@ -7,12 +7,10 @@ summaries works out what every block inherits from the others. That row is put i
 block, where a second window finishes the job. The result is exactly that of the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -130,30 +128,3 @@ def across(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **wanted: Ca
     """``along`` for the ``*_overall`` values, which need no order: the blocks are hash buckets."""
     salt = F.pmod(F.xxhash64(spread_by), F.lit(share_count(rows.sparkSession)))
     return along(rows, keys, spread_by, salt, **wanted)
-
-
-def along_values(
-    rows: DataFrame, keys: Sequence[str], value: str, /, **wanted: Carried
-) -> DataFrame:
-    """``along`` over the distinct values of a numeric column, from the smallest up.
-
-    Equal values are first collapsed into one row that counts them in ``copies``. The blocks are
-    cut at approximate quantiles, which decide how evenly the work is spread but not the result.
-    """
-    blocks = share_count(rows.sparkSession)
-    quantiles = rows.approxQuantile(value, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({-math.inf, 0.0, *quantiles, math.inf})
-    levels = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(levels)
-    return along(ranged, keys, value, F.col("_range").cast("int"), **wanted).drop("_range")
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of every group: the mean of the middle two for an even count.
-
-    Spark's own ``median`` gathers all distinct values of a group in the memory of one task.
-    """
-    levels = along_values(rows, keys, value, below=sum_before("copies"), size=sum_overall("copies"))
-    twice_below = 2 * F.col("below")
-    middle = levels.where(F.col("size").between(twice_below, twice_below + 2 * F.col("copies")))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

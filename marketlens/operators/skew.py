@@ -1,6 +1,6 @@
 """Joins and a sort that keep a hot key from landing in one task.
 
-Adaptive execution judges skew by compressed bytes, so it overlooks a mass of identical rows, and
+Adaptive execution measures skew in compressed bytes, so it overlooks a mass of identical rows, and
 a range sort never splits equal keys. So ``look_up`` and ``sort_evenly`` salt their keys. Making
 the salt reads every column of the rows, so callers select what they need first.
 """
@@ -18,7 +18,7 @@ _MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of a few fixed-width columns and mark it for the join that suits its size.
+    """Count a table of a few short columns and mark it for the join that suits its size.
 
     A broadcast leaves the other side where it is, hot keys and all. Beyond ``max_rows`` the join
     is a shuffle, in which adaptive execution splits the hot partitions.

@@ -42,6 +42,6 @@ PLANS: dict[str, Plan] = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def equivalent_sql(name: str) -> str | None:
     """The DuckDB statement that gives the same rows as the plan, if SQL can state them."""
     return getattr(inspect.getmodule(PLANS[name]), f"{name.upper()}_SQL", None)

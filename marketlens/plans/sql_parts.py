@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several of the plans' reference statements share."""
+"""Pieces of DuckDB SQL that several of the plans' equivalent statements share."""
 
 from marketlens.schema import FEED_KEY, NUMERIC_COLUMNS, QUOTE_COLUMNS
 

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column slows down building the wider plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One session needs no class loader of its own, which slows down compiling every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _MIN_SHARES = 64

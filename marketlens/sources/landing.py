@@ -25,7 +25,7 @@ from marketlens.sources.tables import FILE_STREAM_OPTIONS
 # Tasks carry the code they need, so the package doesn't have to be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A file is read and judged in one piece; this many records make about 5 MB.
+# A file is read and checked in one piece; this many records make about 5 MB.
 _RECORDS_PER_FILE = 10_000
 _STAMP_OPTION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITTEN_FILE = r"part-\d+-([0-9a-f-]{36})[.-]c\d+\.txt\z"

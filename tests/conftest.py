@@ -7,6 +7,7 @@ import pytest
 
 from marketlens.session import build_session
 from marketlens.sources.warehouse import Warehouse
+from tests import odd_market
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> Path:
+    """A folder with the five input tables of the made-up, odd market."""
+    data_dir = tmp_path_factory.mktemp("odd")
+    odd_market.write_tables(data_dir, seed=1)
+    return data_dir
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse, in a folder whose name needs escaping."""

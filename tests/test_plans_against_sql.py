@@ -1,21 +1,13 @@
-"""Every plan that has reference SQL gives the rows that DuckDB gives, whatever the tables hold."""
+"""Every plan that has equivalent SQL gives the rows that DuckDB gives, whatever the tables hold."""
 
 import pytest
 
-from marketlens.plans.catalog import PLANS, reference_sql
-from tests import odd_market
+from marketlens.plans.catalog import PLANS, equivalent_sql
 from tests.compare import TABLES, assert_matches_sql
 from tests.samples import add_rows
 
-WITH_SQL = [name for name in PLANS if reference_sql(name)]
-WITHOUT_SQL = [name for name in PLANS if not reference_sql(name)]
-
-
-@pytest.fixture(scope="module")
-def odd_tables(tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("odd")
-    odd_market.write_tables(data_dir, seed=1)
-    return data_dir
+WITH_SQL = [name for name in PLANS if equivalent_sql(name)]
+WITHOUT_SQL = [name for name in PLANS if not equivalent_sql(name)]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +19,7 @@ def empty_tables(tmp_path_factory):
 
 
 def matching_rows(spark, name, data_dir) -> int:
-    return assert_matches_sql(PLANS[name](spark, str(data_dir)), reference_sql(name), data_dir)
+    return assert_matches_sql(PLANS[name](spark, str(data_dir)), equivalent_sql(name), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

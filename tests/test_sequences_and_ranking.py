@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import ranking, sequences
+from marketlens.operators import distribution, ranking, sequences
 from marketlens.schema import DOUBLE, LONG, TEXT, struct_of
 from tests.compare import assert_rows, rows_of
 from tests.samples import frame
@@ -63,7 +63,7 @@ def test_exact_medians(spark):
     groups["mostly copies"] = [0.0] * 400 + [-0.0] * 5 + [rng.random() for _ in range(200)]
     groups["two halves"] = [1.0] * 50 + [2.0] * 50
     rows = [(key, 0, value) for key, values in groups.items() for value in values]
-    medians = sequences.exact_medians(as_frame(spark, rows), ["key"], "value")
+    medians = distribution.exact_medians(as_frame(spark, rows), ["key"], "value")
     assert dict(rows_of(medians)) == {key: statistics.median(groups[key]) for key in groups}
 
 

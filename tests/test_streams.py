@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlens.plans.catalog import reference_sql
+from marketlens.plans.catalog import equivalent_sql
 from marketlens.sources.landing import stream_landing, write_landing
 from marketlens.sources.tables import stream_feed_quotes, stream_landing_files
 from marketlens.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def crashing(job_type):
 )
 def test_shuffled_arrivals_with_a_crash_in_between(deliver, tmp_path, job_type, table):
     rows = getattr(odd_market, table)(random.Random(2))
-    statement = reference_sql(f"stream_{job_type.name}")
+    statement = equivalent_sql(f"stream_{job_type.name}")
     assert_matches_sql(deliver(job_type, table, rows[0::3]), statement, tmp_path)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         deliver(crashing(job_type), table, rows[1::3])
