@@ -32,3 +32,9 @@ def percent_of(part: Column | str, whole: Column | str) -> Column:
 def percent_change(later: Column | str, earlier: Column | str) -> Column:
     """``(later / earlier - 1) * 100``, or null where ``earlier`` is zero."""
     return (F.try_divide(later, earlier) - 1) * 100
+
+
+def log_ratio(later: Column | str, earlier: Column | str) -> Column:
+    """``ln(later / earlier)`` of two positive numbers, even if a double can't hold the ratio."""
+    ratio = F.try_divide(later, earlier)
+    return F.when(ratio.between(1e-300, 1e300), F.ln(ratio)).otherwise(F.ln(later) - F.ln(earlier))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import is_identified
+from marketlens.functions.numbers import log_ratio
 from marketlens.operators.sequences import along_time, previous, sum_before, sum_overall
 from marketlens.operators.skew import broadcast_if_small
 
@@ -52,6 +53,5 @@ def cycle_returns(history: DataFrame) -> DataFrame:
     return (
         with_cycles(linked, history)
         .where(F.col("last_seen") == F.col("previous_cycle_at"))
-        .withColumn("log_return", F.ln(F.col("price") / F.col("last_price")))
-        .select("id", "fetched_at", "cycle", "log_return")
+        .select("id", "fetched_at", "cycle", log_ratio("price", "last_price").alias("log_return"))
     )

@@ -111,7 +111,7 @@ class RunLanding:
     @staticmethod
     def landed_as() -> Column:
         """Where ``receive`` puts a delivered file. No ``file_path`` can lead out of the folder."""
-        readable_end = F.regexp_replace(F.right("file_path", F.lit(100)), r"[^\w.-]", "_")
+        readable_end = F.regexp_replace(F.right("file_path", F.lit(100)), "[^A-Za-z0-9.-]", "~")
         name = F.concat_ws("-", F.sha2("file_path", 224), readable_end)
         return F.concat(F.lit("batch_id="), "batch_id", F.lit("/"), name).alias("landed_as")
 

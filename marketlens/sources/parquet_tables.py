@@ -14,16 +14,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.schema import BOOLEAN, struct_of
 from marketlens.sources.folders import Folder, RunFolder
 
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 _PUBLISHED = "_PUBLISHED"
-
-
-def _read(spark: SparkSession, schema: StructType | None, paths: Sequence[str]) -> DataFrame:
-    if schema is None:
-        return spark.read.parquet(*paths)
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+_PLACEHOLDER = "is_placeholder"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -66,14 +62,24 @@ class VersionedTable:
         """The folder of the newest published version, if there is one."""
         return next(self.versions(), None)
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays on this version when a newer one is published."""
+    def read(self, part: str = "") -> DataFrame:
+        """The current rows, or those of one subfolder where a version holds several results.
+
+        The DataFrame stays on this version when a newer one is published.
+        """
         current = self.current()
-        return _read(self.spark, self.schema, [current] if current else [])
+        return self._read([f"{current}/{part}"] if current else [])
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together."""
-        return _read(self.spark, self.schema, list(self.versions()))
+        return self._read(list(self.versions()))
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if paths:
+            return self.spark.read.load(list(paths), "parquet", self.schema)
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been published in {self.path}")
+        return no_rows(self.spark, self.schema)
 
     @contextmanager
     def new_version(self) -> Iterator[RunFolder]:
@@ -103,7 +109,7 @@ class VersionedTable:
             rows = rows.sortWithinPartitions(*self._order)
         with self.new_version() as version:
             rows.write.mode("append").parquet(version.path)
-            yield _read(self.spark, rows.schema, [version.path])
+            yield self.spark.read.schema(rows.schema).parquet(version.path)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as read back."""
@@ -180,30 +186,31 @@ class PartitionedTable:
         paths = [f"{self.path}/{name}" for name in names if root.exists(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        stored = struct_of(self.schema, **{_PLACEHOLDER: BOOLEAN})
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
+        return rows.where(F.col(_PLACEHOLDER).isNull()).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows.select(*self.schema.names)).mode("append").parquet(self.path)
+
+    def overwrite(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` belong to, once all of them are written.
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, once all of them are written."""
+        The partitions of ``covering`` are replaced too, even if ``rows`` has nothing for them.
+        Spark can't write an empty partition, so each gets a placeholder row that ``read`` hides.
+        """
+        rows = rows.select(*self.schema.names)
+        if covering is not None:
+            placeholders = covering.select(self._partition, F.lit(True).alias(_PLACEHOLDER))
+            rows = rows.unionByName(placeholders.distinct(), allowMissingColumns=True)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def overwrite_with_nothing(self, partitions: Iterable[str]) -> None:
-        """Replace partitions by no rows, which ``overwrite`` has no way to express."""
-        root = Folder(self.spark, self.path)
-        nothing = no_rows(self.spark, self.schema).drop(self._partition)
-        for name in filter(root.exists, map(self._folder_name, partitions)):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
-
     def _folder_name(self, value: str) -> str:
         return f"{self._partition}={quote(value, safe=' +')}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
         if self._order:
             keys = dict.fromkeys([self._partition, *self._order])
             rows = rows.hint("rebalance", self._partition).sortWithinPartitions(*keys)

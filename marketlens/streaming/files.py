@@ -73,20 +73,19 @@ class RefreshStream(StreamJob):
             .join(changes, [*_DELIVERY, "fetched_at"], "left_semi")
             .select(*QUOTE.names)
         )
-        withdrawn = history.partitions_of(changes.where(F.col("batch_id").isNull()))
+        withdrawn = changes.where(F.col("batch_id").isNull())
 
         is_late = F.coalesce(F.col("fetched_at") < newest_stamp(snapshot.read()), F.lit(False))
         if changes.where(~is_late).isEmpty():
             publication = nullcontext()
-        elif withdrawn:
+        elif not withdrawn.isEmpty():
             unchanged = history.read().join(changes, "fetched_at", "left_anti")
             publication = snapshot.publishing(current_snapshot(incoming.unionByName(unchanged)))
         else:
             newest = incoming.where(F.col("fetched_at") == newest_stamp(changes))
             publication = snapshot.publishing(newest)
         with publication:
-            history.overwrite(incoming)
-            history.overwrite_with_nothing(withdrawn)
+            history.overwrite(incoming, covering=withdrawn)
 
     def bad_files(self) -> DataFrame:
         """The files that keep their batch from counting."""

@@ -144,9 +144,8 @@ class MoveAlertsStream(StreamJob):
             openings = work.save("openings", self._openings().where(F.col("day") >= min(days)))
             following_on = openings.where(F.col("last_day").cast("string").isin(days))
             days |= self._alerts.partitions_of(following_on)
-            alerts = work.save("alerts", self._alerts_of(days, openings))
-            self._alerts.overwrite(alerts)
-            self._alerts.overwrite_with_nothing(days - self._alerts.partitions_of(alerts))
+            redone = openings.where(F.col("day").cast("string").isin(days))
+            self._alerts.overwrite(self._alerts_of(days, redone), covering=redone)
 
     def _bands(self, days: set[str]) -> DataFrame:
         return move_bands(self._changes.read(days)).withColumn("day", day_of())
@@ -168,7 +167,6 @@ class MoveAlertsStream(StreamJob):
             .join(openings, ["id", "day"], "left")
             .withColumn("previous_band", F.coalesce(earlier_today, "opening_band"))
             .where(enters_strong_band())
-            .select(*_ALERT.names)
         )
 
     def read(self) -> DataFrame:

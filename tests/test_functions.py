@@ -1,6 +1,7 @@
 """Rounding, time arithmetic and JSON decoding, against Python's own."""
 
 import json
+import math
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions import json_records, times
-from marketlens.functions.numbers import percent_change, percent_of, rounded
+from marketlens.functions.numbers import log_ratio, percent_change, percent_of, rounded
 from marketlens.schema import DOUBLE, TEXT, TIME, struct_of
 from tests.compare import rows_of, values_of
 from tests.samples import at, frame
@@ -37,6 +38,11 @@ def test_ratios_to_zero_are_null(spark):
     assert rows_of(spark.range(0, 3, 2).select(*ratios)) == [(None, None), (150.0, 50.0)]
 
 
+def test_log_ratio_stays_finite_for_any_positive_prices(spark):
+    returns = evaluate(spark, lambda x: log_ratio(x, 1 / x), [1e-200, 1.0, 1e200], DOUBLE)
+    assert returns == pytest.approx([-400 * math.log(10), 0.0, 400 * math.log(10)])
+
+
 @pytest.mark.parametrize("step", [times.SECOND, times.POLL_INTERVAL, times.HOUR])
 def test_floor_time_ignores_the_session_zone(spark, step):
     stamps = [

@@ -107,7 +107,7 @@ def test_loaded_batches_are_retired_and_a_bad_one_stays_whole(spark, warehouse,
         spark,
         landed_file("../../escape.json", 1, [quote("replaced", at(days=1))]),
         landed_file("_hidden/" + "long" * 99 + ".jsonl", 2, [quote("older")] * 2),
-        landed_file("good.json", 3, [quote("spoiled")]),
+        landed_file("good._COPYING_", 3, [quote("spoiled")]),
         landed_file("blank.json", 3, ""),
     )
     for held in (0, 2):

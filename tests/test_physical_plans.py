@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import skew
 from marketlens.operators.snapshots import current_snapshot
 from marketlens.plans.catalog import PLANS
+from marketlens.sources.folders import checkpointed
 from tests.compare import assert_rows, values_of
 from tests.samples import at, frame, quote
 
@@ -109,6 +110,17 @@ def test_look_up_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(salted) < 1 / 4 and largest_task_share(plain) > 1 / 3
 
 
+def test_a_row_goes_to_the_same_task_in_whatever_order_a_retry_reads_it(spark, skewed):
+    rows = skewed.withColumn("serial", F.monotonically_increasing_id())
+    table = spark.range(30_000).toDF("key")
+
+    def tasks(order):
+        reordered = checkpointed(rows.sortWithinPartitions(order))
+        return skew.look_up(reordered, table, ["key"]).withColumn("task", F.spark_partition_id())
+
+    assert_rows(tasks(F.asc("serial")), tasks(F.desc("serial")))
+
+
 @pytest.mark.parametrize(("max_rows", "join"), [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_up_to_its_limit(spark, explain, max_rows, join):
     table = skew.broadcast_if_small(spark.range(5), max_rows)

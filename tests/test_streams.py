@@ -85,7 +85,7 @@ def test_late_files_extend_replace_and_withdraw_cycles(deliver, warehouse):
 def test_a_failed_write_leaves_both_tables_as_they_were(deliver, warehouse, table):
     class Failing(files.RefreshStream):
         def process(self, batch, epoch):
-            def full_disk(rows):
+            def full_disk(rows, **options):
                 raise OSError("made-up failure")
 
             target = getattr(self.warehouse, table)

@@ -88,6 +88,14 @@ def test_appending_replaces_delivered_cycles_and_touches_no_other(spark, warehou
     assert untouched < data_files(warehouse.history)
 
 
+def test_a_covered_partition_is_replaced_even_by_no_rows(spark, warehouse):
+    stored = [quote("a", at(hours=hour)) for hour in range(3)]
+    warehouse.history.overwrite(frame(spark, stored))
+    warehouse.history.overwrite(frame(spark, [quote("b")]), covering=frame(spark, stored[:2]))
+    remaining = warehouse.history.read().select("id", "fetched_at")
+    assert_rows(remaining, [("b", at()), ("a", at(hours=2))])
+
+
 def test_stored_files_are_ordered_by_stamp_and_rank(spark, warehouse):
     rows = [quote("a", at(minutes=-(i % 3)), market_cap_rank=i * 37 % 101) for i in range(300)]
     quotes = frame(spark, rows)
