@@ -32,19 +32,19 @@ class Carried:
     # For a fold that depends on order: picks a block's value by the order column.
     pick: Callable[[Column, Column], Column] | None = None
 
-    def inherited(self, value: Column, keys: Sequence[str], order: str) -> Column:
+    def inherited(self, value: Column, keys: Sequence[str], order: str, block: str) -> Column:
         """For rows grouped by block: the fold over the other blocks on this side."""
         if self.pick:
             summary = self.pick(value, F.when(value.isNotNull(), F.col(order)))
         else:
             summary = self.fold(value)
         blocks = Window.partitionBy(*keys)
-        frame = blocks if self.side == "overall" else self._approaching(blocks, "_block")
+        frame = blocks if self.side == "overall" else self._approaching(blocks, block)
         return self.fold(summary).over(frame)
 
-    def finished(self, value: Column, keys: Sequence[str], order: str) -> Column:
+    def finished(self, value: Column, keys: Sequence[str], order: str, block: str) -> Column:
         """For a block's rows, led by one without an order that holds what the block inherits."""
-        frame = self._approaching(Window.partitionBy(*keys, "_block"), order)
+        frame = self._approaching(Window.partitionBy(*keys, block), order)
         result = (F.first if self.side == "overall" else self.fold)(value).over(frame)
         return F.coalesce(result, F.lit(self.empty))
 
@@ -99,24 +99,26 @@ def product_before(value: Column | str) -> Carried:
 
 
 def along(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, /, **wanted: Carried
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column | str, /, **wanted: Carried
 ) -> DataFrame:
     """Add one column per keyword, computed along ``order`` within each group of ``keys``.
 
     ``order`` has to be unique within a group and never null, and ``block`` must not decrease as
-    ``order`` grows.
+    ``order`` grows. If ``block`` is the name of a column, the result is partitioned by the keys
+    and that column, so further work within the blocks needs no shuffle.
     """
-    values = {name: as_column(carried.value) for name, carried in wanted.items()}
-    blocked = rows.withColumns({"_block": block, **values})
-    leaders = blocked.groupBy(*keys, "_block").agg(
-        *(wanted[name].inherited(F.col(name), keys, order).alias(name) for name in wanted)
-    )
-    return (
-        blocked.unionByName(leaders, allowMissingColumns=True)
-        .withColumns({name: wanted[name].finished(F.col(name), keys, order) for name in wanted})
-        .where(F.col(order).isNotNull())
-        .drop("_block")
+    if isinstance(block, Column):
+        blocked = rows.withColumn("_block", block)
+        return along(blocked, keys, order, "_block", **wanted).drop("_block")
+
+    layout = keys, order, block
+    valued = rows.withColumns({name: as_column(carried.value) for name, carried in wanted.items()})
+    leaders = valued.groupBy(*keys, block).agg(
+        *(carried.inherited(F.col(name), *layout).alias(name) for name, carried in wanted.items())
     )
+    results = {name: carried.finished(F.col(name), *layout) for name, carried in wanted.items()}
+    led = valued.unionByName(leaders, allowMissingColumns=True)
+    return led.withColumns(results).where(F.col(order).isNotNull())
 
 
 def along_time(rows: DataFrame, keys: Sequence[str], /, **wanted: Carried) -> DataFrame:

@@ -25,6 +25,18 @@ SELECT * REPLACE (date_trunc('second', fetched_at) AS fetched_at) FROM ({CLEAN_Q
 """
 
 
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a catalog database and its table, fill it with the snapshot, and read it by name."""
+    snapshot = read_snapshot(spark, data_dir)
+    table = Warehouse.temporary(spark).snapshot
+    table.ensure()
+    table.publish(snapshot)
+    return spark.table(table.name)
+
+
+ENSURE_TABLE_SQL = "SELECT * FROM market_snapshot"
+
+
 def replace_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a copy of the snapshot by the newest feed cycle, and read it through the catalog."""
     snapshot, quotes = read_snapshot(spark, data_dir), clean_quotes(spark, data_dir)

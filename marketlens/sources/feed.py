@@ -25,7 +25,7 @@ Response = tuple[int | None, str | None]
 
 def http_get(url: str, timeout_seconds: float) -> Response:
     """The status and body of a GET request. Both are None if no answer came."""
-    request = Request(url, headers={"Accept": "application/json"})
+    request = Request(url, headers={"Accept": "application/json", "User-Agent": "marketlens"})
     try:
         with urlopen(request, timeout=timeout_seconds) as response:
             return response.status, response.read().decode("utf-8", errors="replace")

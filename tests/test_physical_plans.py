@@ -74,6 +74,11 @@ def test_block_summaries_reuse_the_shuffle_of_their_rows(explain, name):
     assert explain(name).count("FileScan") == 1
 
 
+def test_a_drawdown_shuffles_only_its_daily_summaries_beyond_a_running_high(explain):
+    running_high = explain("new_high_events").count("Exchange")
+    assert explain("max_drawdown").count("Exchange") == running_high + 1
+
+
 @pytest.mark.parametrize(
     ("name", "layouts"),
     [("stamp_cycle", 1), ("unusable_responses", 1), ("cast_to_schema", 2), ("landing_rejects", 2)],
