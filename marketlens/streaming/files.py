@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from marketlens.functions.times import time_literal
 from marketlens.operators.landed import check_files, file_records
 from marketlens.operators.snapshots import current_snapshot, newest_stamp
 from marketlens.schema import BOOLEAN, LONG, QUOTE, TEXT, TIME, struct_of
@@ -64,28 +65,38 @@ class RefreshStream(StreamJob):
             self._apply(work.save("changes", changed.select("fetched_at", "winner.*")))
 
     def _apply(self, changes: DataFrame) -> None:
-        """Rewrite the changed cycles. The snapshot is written first but published last."""
+        """Rewrite the changed cycles; one without a ``batch_id`` is withdrawn.
+
+        A new snapshot is written before the history but published after it, so that a failure
+        of either write changes neither table.
+        """
         history, snapshot = self.warehouse.history, self.warehouse.snapshot
-        epochs = self._files.partitions_of(changes.select(F.explode("epochs").alias("epoch")))
-        winning_files = self._files.read(epochs).join(changes, _DELIVERY, "left_semi")
-        incoming = (
-            file_records(winning_files, *_DELIVERY)
-            .join(changes, [*_DELIVERY, "fetched_at"], "left_semi")
-            .select(*QUOTE.names)
-        )
-        withdrawn = changes.where(F.col("batch_id").isNull())
+        is_late = F.col("fetched_at") < newest_stamp(snapshot.read())
+        newest = changes.withColumn("is_late", is_late).orderBy(F.desc("fetched_at")).first()
+        if newest is None:
+            return
 
-        is_late = F.coalesce(F.col("fetched_at") < newest_stamp(snapshot.read()), F.lit(False))
-        if changes.where(~is_late).isEmpty():
+        incoming = self._records_of(changes)
+        if newest.is_late:
             publication = nullcontext()
-        elif not withdrawn.isEmpty():
+        elif newest.batch_id is None:
             unchanged = history.read().join(changes, "fetched_at", "left_anti")
             publication = snapshot.publishing(current_snapshot(incoming.unionByName(unchanged)))
         else:
-            newest = incoming.where(F.col("fetched_at") == newest_stamp(changes))
-            publication = snapshot.publishing(newest)
+            is_newest = F.col("fetched_at") == time_literal(newest.fetched_at)
+            publication = snapshot.publishing(incoming.where(is_newest))
         with publication:
-            history.overwrite(incoming, covering=withdrawn)
+            history.overwrite(incoming, covering=changes.where(F.col("batch_id").isNull()))
+
+    def _records_of(self, winners: DataFrame) -> DataFrame:
+        """The quotes that each cycle's winner delivered, read from only its own epochs."""
+        epochs = self._files.partitions_of(winners.select(F.explode("epochs").alias("epoch")))
+        winning_files = self._files.read(epochs).join(winners, _DELIVERY, "left_semi")
+        return (
+            file_records(winning_files, *_DELIVERY)
+            .join(winners, [*_DELIVERY, "fetched_at"], "left_semi")
+            .select(*QUOTE.names)
+        )
 
     def bad_files(self) -> DataFrame:
         """The files that keep their batch from counting."""
