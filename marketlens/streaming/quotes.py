@@ -28,6 +28,7 @@ _CANDLE = struct_of(
 )
 _CHANGE = struct_of(id=TEXT, fetched_at=TIME, change_pct=DOUBLE, day=DATE)
 _CLOSING = struct_of(id=TEXT, band=TEXT, day=DATE)
+_MONTHLY_CLOSING = struct_of(_CLOSING, month=DATE)
 _ALERT = struct_of(
     id=TEXT, fetched_at=TIME, band=TEXT, previous_band=TEXT, change_pct=DOUBLE, day=DATE
 )
@@ -117,7 +118,8 @@ class MoveAlertsStream(StreamJob):
     A late row can add or withdraw its own alert and that of the asset's next sighting, which may
     be days later. Changes are logged by day, and a much smaller table has the band in which each
     asset closed each day. That table says how an asset opens a day and on which day it is seen
-    next, so only the days of the micro-batch and those that follow on from them are redone.
+    next, so only the days of the micro-batch and those that follow on from them are redone. For
+    the months before them, one closing per month stands in for the daily ones.
     """
 
     name = "move_alerts"
@@ -126,6 +128,7 @@ class MoveAlertsStream(StreamJob):
         super().__init__(warehouse)
         self._changes = self.table("changes", _CHANGE, "day")
         self._closings = self.table("closings", _CLOSING, "day", order=["id"])
+        self._months = self.table("monthly_closings", _MONTHLY_CLOSING, "month")
         self._alerts = self.table("alerts", _ALERT, "day", order=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -137,11 +140,9 @@ class MoveAlertsStream(StreamJob):
         if not days:
             return
         self._changes.append(batch)
-        closing = F.max_by("band", "fetched_at").alias("band")
-        self._closings.overwrite(self._bands(days).groupBy("id", "day").agg(closing))
-
+        closings = self._updated_closings(days)
         with working_folder(self.spark) as work:
-            openings = work.save("openings", self._openings().where(F.col("day") >= min(days)))
+            openings = work.save("openings", _openings(closings).where(F.col("day") >= min(days)))
             following_on = openings.where(F.col("last_day").cast("string").isin(days))
             days |= self._alerts.partitions_of(following_on)
             redone = openings.where(F.col("day").cast("string").isin(days))
@@ -150,15 +151,18 @@ class MoveAlertsStream(StreamJob):
     def _bands(self, days: set[str]) -> DataFrame:
         return move_bands(self._changes.read(days)).withColumn("day", day_of())
 
-    def _openings(self) -> DataFrame:
-        """Per asset and day, the last earlier day on which it was seen and its band then."""
-        by_day = Window.partitionBy("id").orderBy("day")
-        return self._closings.read().select(
-            "id",
-            "day",
-            F.lag("day").over(by_day).alias("last_day"),
-            F.lag("band").over(by_day).alias("opening_band"),
-        )
+    def _updated_closings(self, days: set[str]) -> DataFrame:
+        """Redo the closings of ``days``. Returns daily ones from their month on, monthly before."""
+        last_of_day = F.max_by("band", "fetched_at").alias("band")
+        self._closings.overwrite(self._bands(days).groupBy("id", "day").agg(last_of_day))
+
+        first_month = F.trunc(F.lit(min(days)).cast("date"), "month")
+        recent = self._closings.read().where(F.col("day") >= first_month)
+        last_of_month = F.max("day").alias("day"), F.max_by("band", "day").alias("band")
+        by_month = recent.groupBy("id", F.trunc("day", "month").alias("month"))
+        self._months.overwrite(by_month.agg(*last_of_month))
+        earlier = self._months.read().where(F.col("month") < first_month)
+        return recent.unionByName(earlier.drop("month"))
 
     def _alerts_of(self, days: set[str], openings: DataFrame) -> DataFrame:
         earlier_today = F.lag("band").over(Window.partitionBy("id", "day").orderBy("fetched_at"))
@@ -172,3 +176,14 @@ class MoveAlertsStream(StreamJob):
     def read(self) -> DataFrame:
         """The alerts that currently stand."""
         return self._alerts.read().drop("day")
+
+
+def _openings(closings: DataFrame) -> DataFrame:
+    """Per asset and day, the last earlier day on which it was seen and its band then."""
+    by_day = Window.partitionBy("id").orderBy("day")
+    return closings.select(
+        "id",
+        "day",
+        F.lag("day").over(by_day).alias("last_day"),
+        F.lag("band").over(by_day).alias("opening_band"),
+    )

@@ -131,16 +131,17 @@ def test_a_late_price_can_raise_the_low_of_its_hour(deliver):
     assert rows_of(candles.where("id = 'a'")) == [("a", at(hours=2), 5, 5, 3, 3, 2)]
 
 
-def test_a_late_row_withdraws_and_restores_an_alert_days_later(deliver):
+@pytest.mark.parametrize(("middle", "last"), [(4, 9), (60, 400)], ids=["days", "months"])
+def test_a_late_row_withdraws_and_restores_a_much_later_alert(deliver, middle, last):
     def alerts_after(day, change):
         row = feed_quote("a", at(days=day), price_change_pct_24h=change)
         alerts = deliver(quotes.MoveAlertsStream, "feed_quotes", [row])
         return sorted(rows_of(alerts, "fetched_at", "previous_band"))
 
-    assert alerts_after(9, 6.0) == [(at(days=9), None)]
+    assert alerts_after(last, 6.0) == [(at(days=last), None)]
     assert alerts_after(0, 7.0) == [(at(days=0), None)]
-    assert alerts_after(4, 5.0) == [(at(days=0), None), (at(days=9), "calm")]
-    assert alerts_after(4, 8.0) == [(at(days=0), None)]
+    assert alerts_after(middle, 5.0) == [(at(days=0), None), (at(days=last), "calm")]
+    assert alerts_after(middle, 8.0) == [(at(days=0), None)]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
