@@ -1,5 +1,7 @@
 """Every plan that has equivalent SQL gives the rows that DuckDB gives, whatever the tables hold."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlens.plans.catalog import PLANS, equivalent_sql
@@ -18,23 +20,26 @@ def empty_tables(tmp_path_factory):
     return data_dir
 
 
-def matching_rows(spark, name, data_dir) -> int:
-    return assert_matches_sql(PLANS[name](spark, str(data_dir)), equivalent_sql(name), data_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_root, name):
-    assert matching_rows(spark, name, data_root / "sf0.01") > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_tables, empty_tables):
+    """Starts the comparisons of all selected tests, several at a time, since each mostly waits."""
+    folders = {"sample": data_root / "sf0.01", "odd": odd_tables, "empty": empty_tables}
 
+    def compare(tables: str, name: str) -> int:
+        result = PLANS[name](spark, str(folders[tables]))
+        return assert_matches_sql(result, equivalent_sql(name), folders[tables])
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables(spark, odd_tables, name):
-    assert matching_rows(spark, name, odd_tables) > 0
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_tables, name):
-    assert matching_rows(spark, name, empty_tables) <= 1
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_plan_matches_its_sql(request, comparisons, tables, name):
+    matching_rows = comparisons[request.node].result()
+    assert matching_rows <= 1 if tables == "empty" else matching_rows > 0
 
 
 @pytest.mark.parametrize("name", sorted(set(WITHOUT_SQL) - {"exploration_report"}))
