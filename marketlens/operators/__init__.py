@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, with every threshold as a parameter."""
+"""Transformations from DataFrames to DataFrames, with lengths and thresholds as parameters."""
