@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +16,12 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_SHARES = 64
 _MAX_SHARES = 20_000
 
+_changing_settings = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,5 +35,17 @@ def build_session(
 
 def share_count(spark: SparkSession) -> int:
     """Into how many even shares to divide a piece of work: about one per shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return min(max(partitions, _MIN_SHARES), _MAX_SHARES)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use ``count`` shuffle partitions inside a short ``with`` block, then restore the setting."""
+    with _changing_settings:
+        original = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, original)

@@ -1,14 +1,18 @@
 """Streaming jobs over decoded feed records, which may come late, twice or out of order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.times import HOUR, day_of, floor_time
+from marketlens.functions.times import HOUR, POLL_INTERVAL, day_of, floor_time
 from marketlens.operators.cleaning import clean_quotes, project_fields
 from marketlens.operators.cycles import cycle_cards
 from marketlens.operators.prices import hourly_candles
 from marketlens.operators.trends import enters_strong_band, move_bands
 from marketlens.schema import DATE, DOUBLE, LONG, QUOTE, STORAGE_ORDER, TEXT, TIME, struct_of
+from marketlens.session import shuffle_partitions
 from marketlens.sources.folders import working_folder
 from marketlens.sources.parquet_tables import VersionedTable
 from marketlens.sources.warehouse import Warehouse
@@ -43,11 +47,17 @@ class MarketCardsStream(StreamJob):
 
     name = "market_cards"
     output_mode = "complete"
+    state_stores = 8
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self._cards = VersionedTable(self.spark, self.path("cards"), _CARD)
 
+    def start(self, stream: DataFrame, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
+        # A query commits one state store for each shuffle partition that it was first started with.
+        with shuffle_partitions(stream.sparkSession, self.state_stores):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cycle_cards(clean_quotes(stream))
 

@@ -123,6 +123,14 @@ def test_only_bad_files_stay_in_the_landing_folder(deliver, warehouse):
     assert remaining.name.endswith("cut.json") and remaining.read_text().strip() == "[{"
 
 
+def test_the_cards_use_few_state_stores_whatever_the_session(spark, deliver, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    assert deliver(quotes.MarketCardsStream, "feed_quotes", [feed_quote()]).count() == 1
+    state = Path(quotes.MarketCardsStream(warehouse).path("checkpoint/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == quotes.MarketCardsStream.state_stores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_price_can_raise_the_low_of_its_hour(deliver):
     first = [feed_quote("a", at(hours=h), current_price=price) for h, price in [(2, 1), (2.5, 3)]]
     deliver(quotes.HourlyCandlesStream, "feed_quotes", first + [feed_quote("b", at(days=400))])
