@@ -9,6 +9,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def rounded(value: Column | str, digits: int) -> Column:
     """Multiply by ``10**digits``, round half to even and divide back.
 

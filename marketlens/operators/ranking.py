@@ -61,8 +61,8 @@ def first_rows_per_group(rows: DataFrame, keys: Columns, order: Columns, n: int)
     return finalists.withColumn("position", in_group).where(F.col("position") <= n)
 
 
-def numbered(rows: DataFrame, order: Columns) -> DataFrame:
-    """All rows with their ``position``, for lists that have no limit.
+def numbered(rows: DataFrame, order: Columns, kind: str = "int") -> DataFrame:
+    """All rows with their ``position``, an integer of that ``kind``, for lists without a limit.
 
     A range sort spreads the rows over tasks, equal ones included. Its split points are sampled,
     so the result is checkpointed before the sizes of its parts are turned into offsets. The
@@ -72,5 +72,5 @@ def numbered(rows: DataFrame, order: Columns) -> DataFrame:
     in_order = checkpointed(sort_evenly(rows, *order).withColumns(place))
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_part"))
     offsets = in_order.groupBy("_part").agg((rows_so_far - F.max("_serial")).alias("_offset"))
-    position = (F.col("_serial") + F.col("_offset")).cast("int").alias("position")
+    position = (F.col("_serial") + F.col("_offset")).cast(kind).alias("position")
     return in_order.join(F.broadcast(offsets), "_part").select(*rows.columns, position)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import named
 from marketlens.session import share_count
 from marketlens.sources.folders import checkpointed
 
@@ -20,8 +21,8 @@ _MAX_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a table of a few short columns and mark it for the join that suits its size.
 
-    A broadcast leaves the other side where it is, hot keys and all. Beyond ``max_rows`` the join
-    is a shuffle, in which adaptive execution splits the hot partitions.
+    A broadcast leaves the other side where it is. Beyond ``max_rows`` the join is a plain shuffle,
+    so where the other side can have hot keys, use ``look_up_narrow`` instead.
     """
     counted = checkpointed(table)
     return counted.hint("broadcast" if counted.count() <= max_rows else "merge")
@@ -33,7 +34,11 @@ def _salted(rows: DataFrame) -> DataFrame:
     Each task sorts its rows before it numbers them. A lost task that is run again then hands out
     the same salts, whereas random ones could make rows vanish or appear twice.
     """
-    in_fixed_order = rows.sortWithinPartitions(*rows.columns)
+    # Maps have no order, so they are sorted as text.
+    order = [
+        named(name).cast("string") if "map<" in kind else named(name) for name, kind in rows.dtypes
+    ]
+    in_fixed_order = rows.sortWithinPartitions(*order)
     return in_fixed_order.withColumn("_salt", F.monotonically_increasing_id())
 
 
@@ -42,8 +47,8 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return _salted(rows).orderBy(*order, "_salt").drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join of ``rows`` with a ``table`` that has at most one row per key.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A left or inner join of ``rows`` with a ``table`` that has at most a few rows per key.
 
     A frequent-items sketch finds the keys that fill several shares of the rows. Each is salted
     into that many parts, and its row of the table is copied for every part. All copies together
@@ -54,10 +59,24 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     total, frequent = rows.agg(F.count("*"), sketch).first()
     hot = {item: parts for item, count in frequent if (parts := count * shares // total) > 1}
     if not hot:
-        return rows.join(table, list(keys), "left")
+        return rows.join(table, list(keys), how)
 
     parts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     parts = F.when(key.isin(list(hot)), parts_of[key]).otherwise(1).cast("long")
     spread = _salted(rows).withColumn("_salt", F.col("_salt") % parts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up_narrow(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_rows: int = _MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``look_up`` in a table of a few short columns, which is counted and broadcast if it fits."""
+    counted = checkpointed(table)
+    if counted.count() <= max_rows:
+        return rows.join(F.broadcast(counted), list(keys), how)
+    return look_up(rows, counted, keys, how)
