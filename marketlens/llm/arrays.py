@@ -102,14 +102,15 @@ class Ragged:
         sums[filled] = np.add.reduceat(terms, self.offsets[:-1][filled])
         return sums
 
-    def as_sets(self) -> "Ragged":
-        """Each row sorted and without repeats."""
+    def as_sets(self, copies: int = 1) -> "Ragged":
+        """Each row sorted, with at most so many ``copies`` of any value."""
         ordered = Ragged(self.values.copy(), self.lengths)
         for row in np.flatnonzero(self.lengths > 1):
             ordered[row].sort()
-        is_new = changes(ordered.values)
-        is_new[self.offsets[:-1][self.lengths > 0]] = True
-        return ordered.where(is_new)
+        keep = np.ones(len(self.values), bool)
+        keep[copies:] = ordered.values[copies:] != ordered.values[:-copies]
+        keep[ranges(self.offsets[:-1], np.minimum(self.lengths, copies))] = True
+        return ordered.where(keep)
 
 
 class KeyIndex:

@@ -5,11 +5,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, jaccard, repeats
-from marketlens.llm.tables import read_documents
+from marketlens.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    neighbours,
+    repeats,
+    resampling,
+    secret_scan,
+    surrogates,
+    toxicity,
+)
+from marketlens.llm.starter_findings import starter_findings
+from marketlens.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels
+from marketlens.operators.skew import broadcast_if_small
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Everyone can read this key, so it is only good for trying the operator out.
+TRIAL_KEY = "marketlens trial key"
+
 
 def default_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     """The multilingual vocabulary in ``tokenizer_dir``, or in the folder ``$TOKENIZER_DIR``."""
@@ -17,6 +32,25 @@ def default_ranks(tokenizer_dir: str | None = None) -> bpe.Ranks:
     return bpe.read_ranks(os.path.join(folder, VOCABULARY_FILE))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and which one it covers best."""
+    docs, items = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    return decontamination.contamination(docs, items)
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, and whether it counts as toxic."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity.train_from_flags(docs, read_labels(spark, data_dir)).score(docs)
+    return scored.select("doc_id", "expected_severity", "toxic_probability", "is_toxic")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is cut from each document because 200 bytes around it occur elsewhere too."""
     return repeats.remove_repeats(read_documents(spark, data_dir)).select(
@@ -28,11 +62,33 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of documents like those labelled good, as large a share as these have of the labels."""
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    is_good = F.col("quality") == 1
+    good = broadcast_if_small(labels.where(is_good).select("doc_id"))
+    (share,) = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()
+    return resampling.resample(docs, docs.join(good, "doc_id", "left_semi"), share)
+
+
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without its credentials, and the forest's vote on each candidate."""
+    forest = secret_scan.train(starter_findings(spark))
+    scanned = secret_scan.scan(read_documents(spark, data_dir), forest)
+    return scanned.select("doc_id", "text", "n_candidates", "n_secrets", "votes")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.75 between five-word shingles."""
     return jaccard.similarity_components(read_documents(spark, data_dir))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for every vector whose id is divisible by 20."""
+    vectors = read_embeddings(spark, data_dir)
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     ranks = default_ranks()
