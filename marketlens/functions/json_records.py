@@ -6,13 +6,17 @@ So the shape of a text is checked here, and numbers are read as text and then ty
 """
 
 import math
-from collections.abc import Callable, Mapping
+import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
+# Drawn anew in every run, so that no text can hold it.
+_SEAL = f"s{secrets.token_hex(12)}"
+
 
 def computed_once(value: Column) -> Column:
     """``value`` as a one-row generator, so that a later filter can't copy and repeat its work."""
@@ -22,42 +26,45 @@ def computed_once(value: Column) -> Column:
 def objects_of_array(text: Column, fields: Mapping[str, str]) -> Column:
     """The objects of a JSON array, or null unless the whole text is an array of objects.
 
-    ``fields`` gives the keys to keep and their SQL types.
+    ``fields`` gives the keys to keep and their SQL types, of which the first is string or variant.
     """
-    return _objects_of_arrays(text, fields, lambda arrays: F.array_size(arrays) == 1)
+    return _objects_of_arrays(F.array(text), fields, singles=False)
 
 
 def objects_of_lines(text: Column, fields: Mapping[str, str]) -> Column:
     """The objects of JSON Lines, or null unless every non-blank line is exactly one object."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     bracketed = F.transform(lines, lambda line: F.concat(F.lit("["), line, F.lit("]")))
+    return _objects_of_arrays(bracketed, fields, singles=True)
 
-    def one_per_line(arrays: Column) -> Column:
-        singles = F.forall(arrays, lambda objects: F.array_size(objects) == 1)
-        return singles & (F.array_size(arrays) == F.array_size(lines))
-
-    return _objects_of_arrays(F.concat_ws(",", bracketed), fields, one_per_line)
 
+def _objects_of_arrays(texts: Column, fields: Mapping[str, str], singles: bool) -> Column:
+    """The objects of texts that are each one JSON array, if ``singles`` of one object; else null.
 
-def _objects_of_arrays(
-    text: Column, fields: Mapping[str, str], has_shape: Callable[[Column], Column]
-) -> Column:
-    """The objects of comma-separated JSON arrays that pass ``has_shape``; otherwise null.
-
-    The text is parsed inside an envelope. The envelope's last key is reached only if every
-    bracket of the text closes and nothing else follows.
+    The texts are parsed together as one list, each followed by a seal. Every second element of
+    that list is a seal only if each text opens and closes exactly one value.
     """
-    record = ", ".join(f"{key}: {kind}" for key, kind in fields.items())
+    record, sealed_key = ", ".join(f"{key}: {kind}" for key, kind in fields.items()), [*fields][0]
+    seal = F.lit(f',[{{"{sealed_key}":"{_SEAL}"}}]')
+    listed = F.array_join(F.transform(texts, lambda text: F.concat(text, seal)), ",")
     envelope = F.from_json(
-        F.concat(F.lit('{"arrays": ['), text, F.lit('], "complete": true}')),
-        f"arrays array<array<struct<{record}>>>, complete boolean, damaged string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), listed, F.lit("]}")),
+        f"{_SEAL} array<array<struct<{record}>>>, damaged string",
         _STRICT,
     )
 
+    def is_in_place(array: Column, place: Column) -> Column:
+        is_seal = F.get(array, 0)[sealed_key].cast("string") == _SEAL
+        holds_objects = F.forall(array, lambda item: item.isNotNull())
+        has_size = F.array_size(array) == 1 if singles else F.lit(True)
+        return F.when(place % 2 == 1, is_seal).otherwise(holds_objects & has_size)
+
     def opened(parsed: Column) -> Column:
-        objects = F.flatten(parsed["arrays"])
-        intact = parsed["complete"] & parsed["damaged"].isNull() & has_shape(parsed["arrays"])
-        return F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects)
+        arrays, expected = parsed[_SEAL], 2 * F.array_size(texts)
+        in_place = F.array_size(F.filter(arrays, is_in_place))
+        intact = (F.array_size(arrays) == expected) & (in_place == expected)
+        objects = F.flatten(F.filter(arrays, lambda _, place: place % 2 == 0))
+        return F.when(parsed["damaged"].isNull() & intact, objects)
 
     # As the argument of a lambda, the envelope is parsed once however often it is mentioned.
     return F.transform(F.array(envelope), opened)[0]

@@ -140,3 +140,14 @@ def test_lines_are_accepted_exactly_when_python_accepts_them(spark):
 
     expected = {text: object_count(lambda: decode(text)) for text in texts}
     assert dict(zip(texts, evaluate(spark, count, texts))) == expected
+
+
+def test_no_text_can_break_out_of_the_list_that_it_is_parsed_in(spark):
+    # The crafted texts are made up for the test.
+    escapes = ['], "x": [1', '], "complete": true} junk', '], "arrays": [[{}]', "]} junk", ",[{}]"]
+    arrays = [f'[{{"a": "x"}}]{escape}' for escape in escapes]
+    lines = [f'{{"a": "x"}}]{escape}{tail}' for escape in escapes for tail in ("", ",[{}")]
+    lines += ['{}]], "x": [[1', '{}]], "arrays": [[{}', '{"c": [[1\n1]]}],[{"b": 2}']
+    cases = {json_records.objects_of_array: arrays, json_records.objects_of_lines: lines}
+    for decode, texts in cases.items():
+        assert evaluate(spark, lambda text: decode(text, FIELDS), texts) == [None] * len(texts)
