@@ -24,13 +24,20 @@ Response = tuple[int | None, str | None]
 
 
 def http_get(url: str, timeout_seconds: float) -> Response:
-    """The status and body of a GET request. Both are None if no answer came."""
+    """The status and body of a GET request. Both are None if no answer came.
+
+    An answer that isn't UTF-8 has no body, so its page is malformed. A refusal keeps its text.
+    """
     request = Request(url, headers={"Accept": "application/json", "User-Agent": "marketlens"})
     try:
-        with urlopen(request, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode("utf-8", errors="replace")
-    except HTTPError as refusal:
-        return refusal.code, str(refusal.reason)
+        try:
+            with urlopen(request, timeout=timeout_seconds) as response:
+                status, body = response.status, response.read()
+        except HTTPError as refusal:
+            return refusal.code, refusal.read().decode(errors="replace") or str(refusal.reason)
+        return status, body.decode()
+    except UnicodeDecodeError:
+        return status, None
     except (OSError, HTTPException):
         return None, None
 
