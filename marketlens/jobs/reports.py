@@ -7,6 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from marketlens.operators import cycles, dashboard, highs, market_cap, movers, profile, trading
+from marketlens.sources.folders import checkpointed
 from marketlens.sources.parquet_tables import VersionedTable
 from marketlens.sources.warehouse import Warehouse
 
@@ -26,10 +27,14 @@ def refresh_dashboard(snapshot: DataFrame, warehouse: Warehouse) -> dict[str, Da
 
 
 def explore(snapshot: DataFrame, history: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the 28 standard analyses, each as a table of its own under its name."""
+    """Publish the 28 standard analyses, each as a table of its own under its name.
+
+    Four of them come from one summary of the cycles, so the history is read only twice.
+    """
+    totals = checkpointed(cycles.cycle_totals(history))
     sections = [
         (snapshot, [profile.row_count]),
-        (history, [profile.last_updated, profile.cycle_count]),
+        (totals, [profile.last_updated, profile.cycle_count]),
         (snapshot, [profile.ranked_listing, profile.lookup_symbol]),
         (snapshot, [profile.count_price_above, profile.share_price_below, profile.price_stats]),
         (snapshot, [market_cap.top_market_cap, market_cap.total_market_cap, market_cap.dominance]),
@@ -39,11 +44,13 @@ def explore(snapshot: DataFrame, history: DataFrame, warehouse: Warehouse) -> di
         (snapshot, [trading.top_volume, trading.top_turnover]),
         (snapshot, [trading.most_volatile, trading.least_volatile]),
         (snapshot, [highs.ath_gap_by_rank, highs.nearest_ath, highs.furthest_from_ath]),
-        (history, [cycles.price_history, cycles.market_cap_history, cycles.breadth_history]),
+        (history, [cycles.price_history]),
     ]
     results = {
         analysis.__name__: analysis(table) for table, analyses in sections for analysis in analyses
     }
+    results["market_cap_history"] = totals.select(*cycles.CAP_COLUMNS).orderBy("fetched_at")
+    results["breadth_history"] = totals.select(*cycles.BREADTH_COLUMNS).orderBy("fetched_at")
     return _publish_together(results, warehouse.exploration)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.sequences import Carried, along
-from marketlens.operators.skew import broadcast_if_small
+from marketlens.operators.skew import look_up_narrow
 from marketlens.session import share_count
 from marketlens.sources.folders import checkpointed
 
@@ -61,7 +61,7 @@ def value_levels(rows: DataFrame, keys: Sequence[str], value: str, refine: Colum
     )
     opened = coarse.where(refine).drop(*measures)
     fine = (
-        ranged.join(broadcast_if_small(opened), in_range)
+        look_up_narrow(ranged.select(*in_range, value), opened, in_range, "inner")
         .groupBy(*opened.columns, value)
         .agg(*level)
         .withColumns({f"{n}_above": F.col(f"{n}_above") + above(n, same_range) for n in sums})

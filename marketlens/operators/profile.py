@@ -8,9 +8,9 @@ from marketlens.functions.numbers import rounded
 from marketlens.operators.ranking import Columns, largest, smallest
 
 
-def row_count(quotes: DataFrame) -> DataFrame:
+def row_count(snapshot: DataFrame) -> DataFrame:
     """The number of rows, repeats included."""
-    return quotes.agg(F.count("*").alias("total_rows"))
+    return snapshot.agg(F.count("*").alias("total_rows"))
 
 
 def last_updated(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.measures import is_identified
 from marketlens.functions.numbers import log_ratio
 from marketlens.operators.sequences import along_time, previous, sum_before, sum_overall
-from marketlens.operators.skew import broadcast_if_small
+from marketlens.operators.skew import look_up_narrow
 
 
 def sightings(quotes: DataFrame, *aggregates: Column) -> DataFrame:
@@ -39,11 +39,15 @@ def cycle_calendar(history: DataFrame) -> DataFrame:
 
 def with_cycles(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add the columns of the history's ``cycle_calendar`` to ``rows``."""
-    return rows.join(broadcast_if_small(cycle_calendar(history)), "fetched_at")
+    return look_up_narrow(rows, cycle_calendar(history), ["fetched_at"], "inner")
 
 
-def cycle_returns(history: DataFrame) -> DataFrame:
-    """The ``log_return`` of every asset in each ``cycle`` that follows one where it was priced."""
+def cycle_returns(history: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """The ``log_return`` of every asset in each ``cycle`` that follows one where it was priced.
+
+    A caller that has the history's ``calendar`` already can pass it, which saves a scan.
+    """
+    calendar = cycle_calendar(history) if calendar is None else calendar
     linked = along_time(
         observations(history),
         ["id"],
@@ -51,7 +55,7 @@ def cycle_returns(history: DataFrame) -> DataFrame:
         last_price=previous("price"),
     )
     return (
-        with_cycles(linked, history)
+        look_up_narrow(linked, calendar, ["fetched_at"], "inner")
         .where(F.col("last_seen") == F.col("previous_cycle_at"))
         .select("id", "fetched_at", "cycle", log_ratio("price", "last_price").alias("log_return"))
     )

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import skew
+from marketlens.jobs import reports
+from marketlens.operators import cycles, quality, skew
 from marketlens.operators.snapshots import current_snapshot
 from marketlens.plans.catalog import PLANS
 from marketlens.sources.folders import checkpointed
@@ -89,6 +90,28 @@ def test_json_is_parsed_once_and_never_shuffled(explain, name, layouts):
     assert not re.search("Exchange|Python", plan)
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (lambda history, _: cycles.market_betas(history).collect(), 2),
+        (lambda history, _: quality.conflicting_quotes(history).collect(), 2),
+        (lambda history, store: reports.explore(frame(store.spark, []), history, store), 2),
+    ],
+    ids=["betas", "conflicts", "exploration"],
+)
+def test_how_often_a_job_reads_the_history(spark, warehouse, job, scans):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = [quote("a", at(hours=hour // 2), current_price=hour + 1.0) for hour in range(6)]
+    stored = checkpointed(frame(spark, rows).repartition(2))
+    job(stored.mapInArrow(counted, stored.schema), warehouse)
+    assert reads.value == 2 * scans
+
+
 def test_the_newest_cycle_is_read_by_partition(spark, warehouse, explain):
     warehouse.history.overwrite(frame(spark, [quote("a", at(hours=hour)) for hour in range(3)]))
     plan = explain(current_snapshot(warehouse.history.read()))
@@ -115,6 +138,14 @@ def test_look_up_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(salted) < 1 / 4 and largest_task_share(plain) > 1 / 3
 
 
+@pytest.mark.parametrize("max_rows", [15_000, 14_999])
+def test_a_narrow_look_up_spreads_a_hot_key_on_both_sides_of_its_limit(spark, skewed, max_rows):
+    table = spark.range(0, 30_000, 2).toDF("key")
+    found = skew.look_up_narrow(skewed, table, ["key"], "inner", max_rows)
+    assert_rows(found, skewed.join(table, "key"))
+    assert largest_task_share(found) < 1 / 3
+
+
 def test_a_row_goes_to_the_same_task_in_whatever_order_a_retry_reads_it(spark, skewed):
     rows = skewed.withColumn("serial", F.monotonically_increasing_id())
     table = spark.range(30_000).toDF("key")
