@@ -1,11 +1,13 @@
 """Checking and loading the delivered JSON files, in batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.jobs import load
+from marketlens.jobs import load, upkeep
 from marketlens.operators import landed
 from marketlens.plans import sql_parts as sql
 from marketlens.schema import NUMERIC_COLUMNS, QUOTE_COLUMNS
+from marketlens.sources.folders import checkpointed
 from marketlens.sources.tables import read_landing_files, read_snapshot, stream_landing_files
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.files import RefreshStream, RetireInputsStream
@@ -65,9 +67,27 @@ split AS (
 """
 
 
+def _with_snapshot(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse whose version 0 is a copy of the snapshot."""
+    snapshot = read_snapshot(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.snapshot.publish(snapshot)
+    return warehouse
+
+
+def _in_two_runs(deliveries: DataFrame) -> list[DataFrame]:
+    """The earlier and the later half of the batches, as two runs of the job would find them."""
+    (middle,) = deliveries.agg(F.approx_percentile("batch_id", 0.5)).first()
+    is_early = F.col("batch_id") <= (middle or 0)
+    return [deliveries.where(is_early), deliveries.where(~is_early)]
+
+
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the landed files, from either JSON layout, before they are typed."""
-    return landed.raw_records(read_landing_files(spark, data_dir))
+    """Land the delivered files and read their records, in either layout, before they are typed."""
+    deliveries = read_landing_files(spark, data_dir)
+    inbox = Warehouse.temporary(spark).inbox()
+    files = inbox.read(inbox.receive(deliveries), "delivered_as")
+    return landed.raw_records(files.withColumn("file_path", F.col("delivered_as")))
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +109,8 @@ CAST_TO_SCHEMA_SQL = f"WITH {_CHECKED} SELECT * FROM records"
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every batch, whether it loads, and the snapshot's row counts before, in and after."""
-    batches = landed.batch_outcomes(landed.check_files(read_landing_files(spark, data_dir)))
-    audit = landed.load_audit(batches, read_snapshot(spark, data_dir))
+    deliveries = read_landing_files(spark, data_dir)
+    audit = load.load_files(deliveries, _with_snapshot(spark, data_dir))
     return audit.select("batch_id", "files", "loaded", "rows_before", "rows_in", "rows_after")
 
 
@@ -108,9 +128,8 @@ FROM batches WINDOW so_far AS (ORDER BY batch_id)
 
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job on a copy of the snapshot and return the table that it leaves."""
-    deliveries, snapshot = read_landing_files(spark, data_dir), read_snapshot(spark, data_dir)
-    warehouse = Warehouse.temporary(spark)
-    warehouse.snapshot.publish(snapshot)
+    deliveries = read_landing_files(spark, data_dir)
+    warehouse = _with_snapshot(spark, data_dir)
     load.load_deliveries(deliveries, warehouse)
     return warehouse.snapshot.read()
 
@@ -124,6 +143,56 @@ SELECT * FROM market_snapshot WHERE NOT EXISTS (SELECT 1 FROM batches WHERE load
 """
 
 
+def drain_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load job twice on one lasting inbox, and tell what became of every delivered file."""
+    deliveries = read_landing_files(spark, data_dir)
+    first = Warehouse.temporary(spark)
+    inbox, manifests = first.inbox(), []
+    for arrivals in _in_two_runs(deliveries):
+        manifests.append(inbox.receive(arrivals))
+        load.drain(inbox, Warehouse(spark, first.root, first.database))
+    return load.file_states(manifests[0].union(manifests[1]), inbox, first)
+
+
+DRAIN_INBOX_SQL = f"""
+WITH {_CHECKED}
+SELECT file_path, batch_id, if(loaded, 'removed', if(good, 'held', 'bad')) AS state,
+       if(loaded, size, 0) AS rows_loaded,
+       batch_id IS NOT DISTINCT FROM (SELECT max(batch_id) FROM batches WHERE loaded) AS published
+FROM files JOIN batches USING (batch_id)
+"""
+
+
+def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch as a version, keep only the published one, and tell what is left of each."""
+    deliveries = read_landing_files(spark, data_dir)
+    warehouse = _with_snapshot(spark, data_dir)
+    initial = checkpointed(warehouse.snapshot.stored_versions().toDF("version", "rows_written"))
+    for arrivals in _in_two_runs(deliveries):
+        load.load_files(arrivals, Warehouse(spark, warehouse.root, warehouse.database, keep=None))
+    upkeep.apply_retention(warehouse, keep=1)
+
+    loads = warehouse.load_log.read_all().where("loaded")
+    made = loads.unionByName(initial, allowMissingColumns=True)
+    return made.join(warehouse.snapshot.stored_versions(), "version", "left").select(
+        *("version", "batch_id", "rows_written"),
+        F.col("rows").isNull().alias("expired"),
+        F.coalesce("rows", F.lit(0)).alias("rows_left"),
+    )
+
+
+EXPIRE_SNAPSHOTS_SQL = f"""
+WITH {_CHECKED}, versions AS (
+    SELECT row_number() OVER (ORDER BY batch_id) AS version, batch_id, rows_in AS rows_written
+    FROM batches WHERE loaded
+    UNION ALL
+    SELECT 0, NULL, count(*) FROM market_snapshot
+)
+SELECT *, if(expired, 0, rows_written) AS rows_left
+FROM (SELECT *, version < max(version) OVER () AS expired FROM versions)
+"""
+
+
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into a history and a snapshot, and return the history."""
     files = stream_landing_files(spark, data_dir)

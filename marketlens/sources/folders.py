@@ -7,7 +7,7 @@ one that this run has just made.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +51,34 @@ class Folder:
 class RunFolder(Folder):
     """A new, uniquely named folder under ``parent`` that belongs to this run."""
 
+    _by_path: dict[str, "RunFolder"] = {}
+
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
+        self._by_path[self.path] = self
+
+    @classmethod
+    def made_at(cls, path: str) -> "RunFolder | None":
+        """The folder that this run made at ``path``, if it made one there."""
+        return cls._by_path.get(path)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` here and return them as read back, free of their lineage."""
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partitions))
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
+    def take_over(self, other: "RunFolder", name: str) -> None:
+        """Move the subfolder ``name`` of ``other``, if it exists, in place of this empty folder."""
+        if other.exists(name):
+            self._files.delete(self._location, False)
+            if not self._files.rename(other._location.suffix(f"/{name}"), self._location):
+                raise OSError(f"cannot move {other.path}/{name} to {self.path}")
+
     def remove(self) -> None:
         """Remove the folder with everything that this run put in it."""
         self._files.delete(self._location, True)
+        self._by_path.pop(self.path, None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,9 +104,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_folder(spark: SparkSession) -> Iterator[RunFolder]:
-    """Space in the shared folder for the duration of a ``with`` block."""
-    folder = RunFolder(spark, shared_folder(spark), "work")
+def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[RunFolder]:
+    """Space under ``parent``, or else in the shared folder, for the time of a ``with`` block."""
+    folder = RunFolder(spark, parent or shared_folder(spark), "work")
     try:
         yield folder
     finally:

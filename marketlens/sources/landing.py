@@ -4,34 +4,22 @@ A landing folder has one subfolder per batch, named ``batch_id=N`` or ``batch-N`
 of one form batch 0. A file holds one JSON array or, if its name says so, one object per line.
 """
 
-import posixpath
-import sys
-import uuid
-from collections.abc import Iterable
-from contextlib import suppress
-from functools import partial
-
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import stamp_number, utc_time
-from marketlens.schema import QUOTE, QUOTE_COLUMNS
-from marketlens.session import share_count
-from marketlens.sources.folders import Folder, RunFolder
+from marketlens.schema import QUOTE, QUOTE_COLUMNS, TIME
+from marketlens.sources import task_files
+from marketlens.sources.folders import Folder, RunFolder, checkpointed
 from marketlens.sources.tables import FILE_STREAM_OPTIONS
 
-# Tasks carry the code they need, so the package doesn't have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A file is read and checked in one piece; this many records make about 5 MB.
 _RECORDS_PER_FILE = 10_000
 _STAMP_OPTION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _WRITTEN_FILE = r"part-\d+-([0-9a-f-]{36})[.-]c\d+\.txt\z"
 _BATCH_FOLDER = r".*/batch(?:_id=|-)(-?\d+)/"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True}
+_WATCHED = "watched_folder"
 
 
 def write_id() -> Column:
@@ -71,97 +59,123 @@ def read_landed_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or under ``path``, one per row and still unchecked.
-
-    A missing path is an error. A file of zero bytes hasn't been written yet and is passed over.
-    """
-    return _as_landed(spark.read.load(path, **_WHOLE_FILES))
+    """The files at or under ``path``, one per row and still unchecked, empty ones included."""
+    landing = Landing(Folder(spark, path))
+    return landing.read(landing.waiting())
 
 
 def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """``read_landing`` as a stream. Files have to be complete when they appear.
 
-    One that vanishes before it is read, because its cycle was landed again, is passed over.
+    One that vanishes before it is read, because its cycle was landed again, is passed over. A file
+    of zero bytes starts a micro-batch but gives no row, so a job has to ask for ``empty_files``.
     """
     reader = spark.readStream.schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
-    return _as_landed(reader.load(folder, **_WHOLE_FILES, ignoreMissingFiles=True))
-
-
-def _as_landed(binary_files: DataFrame) -> DataFrame:
-    batch_id = F.regexp_extract("path", _BATCH_FOLDER, 1).try_cast("long")
-    return binary_files.select(
-        F.col("path").alias("file_path"),
-        F.coalesce(batch_id, F.lit(0)).alias("batch_id"),
+    files = reader.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    return files.select(
+        F.col("path").alias("file_path", metadata={_WATCHED: str(folder)}),
+        _batch_id("path"),
         utc_time("modificationTime").alias("landed_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        _text(),
     )
 
 
-class RunLanding:
-    """A new landing folder that belongs to this run, and the only kind that files leave again.
+def empty_files(stream: DataFrame) -> DataFrame | None:
+    """The zero-byte files now in the folder behind ``stream_landing``; None for other streams."""
+    folder = stream.schema["file_path"].metadata.get(_WATCHED)
+    if folder is None:
+        return None
+    waiting = Landing(Folder(stream.sparkSession, folder)).waiting()
+    return waiting.where(F.col("size") == 0).withColumn("content", F.lit("")).drop("size")
+
+
+def _batch_id(path: str) -> Column:
+    number = F.regexp_extract(path, _BATCH_FOLDER, 1).try_cast("long")
+    return F.coalesce(number, F.lit(0)).alias("batch_id")
+
+
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("content").cast("string")).alias("content")
+
+
+class Landing:
+    """A landing folder that someone else fills. Executors only list and read it."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self.path = folder.path
 
-    A job that is to retire what it has loaded first takes delivery of it here. The originals
-    belong to whoever delivered them and are never touched.
+    def waiting(self) -> DataFrame:
+        """Each file's ``file_path``, ``size``, ``landed_at`` and ``batch_id``."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"the landing path does not exist: {self.path}")
+        return task_files.list_files(self._folder).select("*", _batch_id("file_path"))
+
+    def read(self, listed: DataFrame, *kept: str) -> DataFrame:
+        """The listed files with their ``content``, which is null if they are gone or not UTF-8."""
+        wanted = listed.select("file_path", "batch_id", "landed_at", *kept)
+        return task_files.read_files(self._folder, wanted).withColumn("content", _text())
+
+
+class Inbox(Landing):
+    """A job's own landing folder, which lasts from run to run.
+
+    A job that is to retire what it has loaded first takes delivery of it here, and only the files
+    that this run received can leave again. The originals are never touched. A repeated delivery
+    lands on the same names, so the time of landing means nothing here and is left null.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self._folder = RunFolder(spark, parent, "run")
-        self.path = self._folder.path
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._received: DataFrame | None = None
 
-    @staticmethod
-    def landed_as() -> Column:
-        """Where ``receive`` puts a delivered file. No ``file_path`` can lead out of the folder."""
+    def receive(self, deliveries: DataFrame) -> DataFrame:
+        """Have the executors write each row as a file. No ``file_path`` can lead out of the folder.
+
+        Returns a manifest like ``waiting``, with the path that each file was ``delivered_as``.
+        """
         readable_end = F.regexp_replace(F.right("file_path", F.lit(100)), "[^A-Za-z0-9.-]", "~")
-        name = F.concat_ws("-", F.sha2("file_path", 224), readable_end)
-        return F.concat(F.lit("batch_id="), "batch_id", F.lit("/"), name).alias("landed_as")
-
-    def receive(self, deliveries: DataFrame) -> None:
-        """Have the executors write each row of ``deliveries`` into the folder as a file."""
-        files = deliveries.select(self.landed_as(), "content")
-        files.foreachPartition(partial(_write_files, self._folder.uri))
-
-    def files(self, **options: bool) -> DataFrame:
-        """The files now in the folder, with paths relative to it and many to a task."""
-        spark = self._folder.spark
-        files = _as_landed(spark.read.load(self.path, **_WHOLE_FILES, **options))
-        relative = F.substring_index("file_path", "/", -2)
-        return files.withColumn("file_path", relative).coalesce(share_count(spark))
-
-    def retire(self, loaded: DataFrame) -> None:
-        """Have the executors remove the files that ``loaded`` names, and the folder if that is all.
-
-        The names to remove come from listing the folder, so any other name has no effect, and
-        neither has that of a file which is already gone.
+        files = deliveries.select(
+            F.col("file_path").alias("delivered_as"),
+            "batch_id",
+            F.concat(F.lit("batch_id="), "batch_id").alias("subfolder"),
+            F.concat_ws("-", F.sha2("file_path", 224), readable_end).alias("name"),
+            F.col("content").cast("binary"),
+        )
+        self._folder.create()
+        manifest = checkpointed(_timeless(task_files.write_files(self._folder, files)))
+        self._received = manifest if self._received is None else self._received.union(manifest)
+        return manifest
+
+    def waiting(self) -> DataFrame:
+        self._folder.create()
+        return _timeless(super().waiting())
+
+    def retire(self, loaded: DataFrame) -> DataFrame:
+        """Have the executors remove the received files that ``loaded`` names.
+
+        Returns the ``file_path`` of those that are now gone, whether or not they were still there.
         """
-        if not self._folder.exists():
-            return
-        present = self.files(ignoreMissingFiles=True).select("file_path")
-        retired = present.join(loaded, "file_path", "left_semi")
-        retired.foreachPartition(partial(_remove_files, self._folder.uri))
-        if self.files(ignoreMissingFiles=True).isEmpty():
-            self._folder.remove()
+        if self._received is None:
+            return loaded.select("file_path").limit(0)
+        own = self._received.join(loaded.select("file_path"), "file_path", "left_semi")
+        return task_files.remove_files(self._folder, own)
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+def _timeless(files: DataFrame) -> DataFrame:
+    return files.withColumn("landed_at", F.lit(None).cast(TIME))
 
 
-def _write_files(folder_uri: str, files: Iterable[Row]) -> None:
-    system, root = _file_system(folder_uri)
-    for name, content in files:
-        batch_folder = posixpath.dirname(f"{root}/{name}")
-        system.create_dir(batch_folder)
-        # Spark hides names with an underscore, so no reader sees the file before it is complete.
-        unfinished = f"{batch_folder}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished) as stream:
-            # The line break keeps a blank delivery from becoming a file of zero bytes.
-            stream.write(f"{content}\n".encode())
-        system.move(unfinished, f"{root}/{name}")
+class RunLanding(Landing):
+    """A new landing folder for one run, which therefore made everything that is in it."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(RunFolder(spark, parent, "run"))
 
-def _remove_files(folder_uri: str, names: Iterable[Row]) -> None:
-    system, root = _file_system(folder_uri)
-    for (name,) in names:
-        with suppress(FileNotFoundError):
-            system.delete_file(f"{root}/{name}")
+    def retire_all_but(self, rejected: DataFrame) -> None:
+        """Remove every batch whose id is not ``rejected``, and the folder too if that is all."""
+        if rejected.isEmpty():
+            self._folder.remove()
+        else:
+            loaded = self.waiting().join(rejected, "batch_id", "left_anti")
+            task_files.remove_files(self._folder, loaded.withColumn("made_folder", F.lit(False)))

@@ -5,12 +5,14 @@ folder per version instead, and a table that changes in parts has Spark swap sin
 Both expect one writer at a time.
 """
 
+import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +21,8 @@ from marketlens.sources.folders import Folder, RunFolder
 
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 _PUBLISHED = "_PUBLISHED"
-_PLACEHOLDER = "is_placeholder"
+_MERGED = "_MERGED"
+PLACEHOLDER = "is_placeholder"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,7 +36,7 @@ class VersionedTable:
 
     A version is published by an empty marker file, so readers get all of it or none. Of the
     versions that this object wrote, the newest ``keep`` stay for readers who are still on them;
-    None keeps them all, which makes the table a log. Versions of other runs are never removed.
+    None keeps them all until ``expire`` is called. Versions of other runs are never removed.
     """
 
     def __init__(
@@ -81,24 +84,76 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return no_rows(self.spark, self.schema)
 
-    @contextmanager
-    def new_version(self) -> Iterator[RunFolder]:
-        """A folder to fill, which is published if the ``with`` block ends without an error."""
+    def next_number(self) -> int:
+        """The number that the next version gets. The first one has 0."""
         names = map(_VERSION_NAME.fullmatch, Folder(self.spark, self.path).names())
-        number = 1 + max((int(name[1]) for name in names if name), default=0)
-        version = RunFolder(self.spark, self.path, f"v{number:010d}")
+        return max((int(name[1]) + 1 for name in names if name), default=0)
+
+    @contextmanager
+    def new_versions(self, count: int) -> Iterator[list[RunFolder]]:
+        """Folders to fill, oldest first, which are published if the ``with`` block succeeds.
+
+        The newest is published first, so no reader ever takes one of the others for the table.
+        """
+        first, versions = self.next_number(), []
         try:
-            yield version
+            for number in range(first, first + count):
+                versions.append(RunFolder(self.spark, self.path, f"v{number:010d}"))
+            yield versions
         except BaseException:
-            version.remove()
+            for version in versions:
+                version.remove()
             raise
-        self._publish(version)
+        self._publish(versions)
         while self._keep and len(self._written) > self._keep:
             self._written.pop(0).remove()
 
-    def _publish(self, version: RunFolder) -> None:
-        version.touch(_PUBLISHED)
-        self._written.append(version)
+    @contextmanager
+    def new_version(self) -> Iterator[RunFolder]:
+        """``new_versions`` for a single one."""
+        with self.new_versions(1) as (version,):
+            yield version
+
+    def _publish(self, versions: list[RunFolder]) -> None:
+        for version in reversed(versions):
+            version.touch(_PUBLISHED)
+        self._written += versions
+
+    def expire(self, keep: int) -> list[str]:
+        """Remove the versions before the newest ``keep``, as far as this run wrote them.
+
+        Returns the folders of the others, which nothing reads any more. If this is interrupted,
+        the kept versions are untouched and calling it again finishes the work.
+        """
+        if keep < 1:
+            raise ValueError("at least 1 version has to be kept")
+        root, left = Folder(self.spark, self.path), []
+        oldest_kept = min(itertools.islice(self.versions(), keep), default="")
+        for name in filter(_VERSION_NAME.fullmatch, root.names()):
+            path = f"{root.path}/{name}"
+            if path >= oldest_kept:
+                break
+            if own := RunFolder.made_at(path):
+                own.remove()
+            else:
+                left.append(path)
+        return left
+
+    def stored_versions(self) -> DataFrame:
+        """Each published ``version`` that is still there, with the ``rows`` it really holds."""
+
+        def number(path: Column) -> Column:
+            found = F.regexp_extract(path, f".*/{_VERSION_NAME.pattern}", 1)
+            return found.cast("long").alias("version")
+
+        folders = list(self.versions())
+        listed = self.spark.range(1).select(F.explode(F.lit(folders).cast("array<string>")))
+        counts = self._read(folders).select(number(F.input_file_name())).groupBy("version").count()
+        return (
+            listed.select(number(F.col("col")))
+            .join(counts, "version", "left")
+            .select("version", F.coalesce("count", F.lit(0)).alias("rows"))
+        )
 
     @contextmanager
     def publishing(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -117,16 +172,57 @@ class VersionedTable:
             return written
 
 
+class Log(VersionedTable):
+    """A table that only grows. Each version is one piece, and ``read_all`` gives every entry."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        super().__init__(spark, path, schema, keep=None)
+
+    def versions(self) -> Iterator[str]:
+        """The pieces, newest first and back to the one into which all earlier ones were merged."""
+        for piece in super().versions():
+            yield piece
+            if Folder(self.spark, piece).exists(_MERGED):
+                return
+
+    def merge(self) -> list[str]:
+        """Rewrite the pieces as one, which supersedes them all at once, and ``expire`` them."""
+        pieces = list(self.versions())
+        if len(pieces) > 1:
+            with self.new_version() as merged:
+                self._read(pieces).hint("rebalance").write.mode("append").parquet(merged.path)
+                merged.touch(_MERGED)
+        return self.expire(keep=1)
+
+
+class Database:
+    """A database of Spark's catalog, in which SQL users and BI tools find tables by name."""
+
+    def __init__(self, spark: SparkSession, name: str, home: str):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ValueError(f"not a name for a database: {name!r}")
+        self.spark, self.name, self._home = spark, name, home
+
+    def point(self, table: str, schema: StructType, folder: str) -> None:
+        """Make ``table`` stand for the Parquet files now in ``folder``, creating what is absent."""
+        paths = {"home": self._home, "folder": folder}
+        folders = {key: Folder(self.spark, path).path for key, path in paths.items()}
+        for statement in (
+            f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :home",
+            f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({schema.toDDL()})"
+            " USING parquet LOCATION :folder",
+            f"ALTER TABLE {self.name}.{table} SET LOCATION :folder",
+        ):
+            self.spark.sql(statement, folders)
+
+
 class CatalogTable(VersionedTable):
-    """A versioned table that SQL users and BI tools find as ``database.name``."""
+    """A versioned table whose current version has a ``name`` in the catalog."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, name: str, schema: StructType, order: Sequence[str]
-    ):
-        if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
-            raise ValueError(f"not a name of the form database.table: {name!r}")
-        super().__init__(spark, path, schema, order)
-        self.name = name
+    def __init__(self, database: Database, table: str, path: str, schema: StructType, **options):
+        super().__init__(database.spark, path, schema, **options)
+        self.name = f"{database.name}.{table}"
+        self._point_at = partial(database.point, table, schema)
 
     def ensure(self) -> None:
         """Create the database and the empty table, as far as they don't exist yet."""
@@ -136,20 +232,9 @@ class CatalogTable(VersionedTable):
         else:
             self.publish(no_rows(self.spark, self.schema))
 
-    def _publish(self, version: RunFolder) -> None:
-        super()._publish(version)
-        self._point_at(version.path)
-
-    def _point_at(self, version: str) -> None:
-        database = self.name.partition(".")[0]
-        folders = {"home": Folder(self.spark, f"{self.path}/_database").path, "version": version}
-        for statement in (
-            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home",
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()})"
-            " USING parquet LOCATION :version",
-            f"ALTER TABLE {self.name} SET LOCATION :version",
-        ):
-            self.spark.sql(statement, folders)
+    def _publish(self, versions: list[RunFolder]) -> None:
+        super()._publish(versions)
+        self._point_at(versions[-1].path)
 
 
 class PartitionedTable:
@@ -186,9 +271,9 @@ class PartitionedTable:
         paths = [f"{self.path}/{name}" for name in names if root.exists(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        stored = struct_of(self.schema, **{_PLACEHOLDER: BOOLEAN})
+        stored = struct_of(self.schema, **{PLACEHOLDER: BOOLEAN})
         rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
-        return rows.where(F.col(_PLACEHOLDER).isNull()).select(*self.schema.names)
+        return rows.where(F.col(PLACEHOLDER).isNull()).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is absent."""
@@ -202,7 +287,7 @@ class PartitionedTable:
         """
         rows = rows.select(*self.schema.names)
         if covering is not None:
-            placeholders = covering.select(self._partition, F.lit(True).alias(_PLACEHOLDER))
+            placeholders = covering.select(self._partition, F.lit(True).alias(PLACEHOLDER))
             rows = rows.unionByName(placeholders.distinct(), allowMissingColumns=True)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)

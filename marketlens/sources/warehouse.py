@@ -4,48 +4,72 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from marketlens.schema import BOOLEAN, DATE, DOUBLE, LONG, QUOTE, STORAGE_ORDER, TIME, struct_of
-from marketlens.sources.folders import RunFolder, shared_folder
-from marketlens.sources.landing import RunLanding
-from marketlens.sources.parquet_tables import CatalogTable, PartitionedTable, VersionedTable
+from marketlens.schema import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    LONG,
+    QUOTE,
+    STORAGE_ORDER,
+    TEXT,
+    TIME,
+    struct_of,
+)
+from marketlens.sources.folders import Folder, RunFolder, shared_folder
+from marketlens.sources.history import History
+from marketlens.sources.landing import Inbox, RunLanding
+from marketlens.sources.parquet_tables import (
+    CatalogTable,
+    Database,
+    Log,
+    PartitionedTable,
+    VersionedTable,
+)
 
 _DAILY_QUOTE = struct_of(QUOTE, day=DATE)
-_REFRESH_ENTRY = struct_of(
-    fetched_at=TIME,
-    loaded=BOOLEAN,
-    rows_before=LONG,
-    rows_in=LONG,
-    rows_after=LONG,
-    total_cap=DOUBLE,
+_COUNTS = dict(loaded=BOOLEAN, rows_before=LONG, rows_in=LONG, rows_after=LONG, total_cap=DOUBLE)
+_REFRESH_ENTRY = struct_of(fetched_at=TIME, **_COUNTS)
+_LOAD_ENTRY = struct_of(
+    batch_id=LONG, delivery=LONG, files=LONG, **_COUNTS, rows_written=LONG, version=LONG
 )
+_FILE_ENTRY = struct_of(file_path=TEXT, rows=LONG, version=LONG)
 
 
 class Warehouse:
     """Names the tables under ``root``. Nothing is written until a job writes it.
 
-    The snapshot is also in Spark's catalog, as ``<database>.market_snapshot``.
+    The snapshot and the history are also in Spark's catalog, as ``<database>.market_snapshot`` and
+    ``<database>.market_history``. Of the snapshot versions that this object writes, it lets the
+    newest ``keep`` stay, or all of them if that is None.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "analytics"):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "analytics", keep: int | None = 3
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.database = database
         path = self.path
+        catalog = Database(spark, database, path("snapshot/_database"))
 
         self.snapshot = CatalogTable(
-            spark, path("snapshot"), f"{database}.market_snapshot", QUOTE, STORAGE_ORDER
+            catalog, "market_snapshot", path("snapshot"), QUOTE, order=STORAGE_ORDER, keep=keep
         )
-        self.history = PartitionedTable(spark, path("history"), QUOTE, "fetched_at", STORAGE_ORDER)
         self.daily_history = PartitionedTable(
             spark, path("daily_history"), _DAILY_QUOTE, "day", STORAGE_ORDER
         )
+        self.history = History(catalog, path("history"), self.daily_history)
         self.latest_quotes = VersionedTable(spark, path("latest_quotes"), QUOTE)
         self.dashboard = VersionedTable(spark, path("dashboard"))
         self.exploration = VersionedTable(spark, path("exploration"))
+        self.versioned_tables = self.snapshot, self.latest_quotes, self.dashboard, self.exploration
 
-        self.response_log = VersionedTable(spark, path("logs/unusable_responses"), keep=None)
-        self.fetch_log = VersionedTable(spark, path("logs/fetches"), keep=None)
-        self.load_log = VersionedTable(spark, path("logs/loads"), keep=None)
-        self.refresh_log = VersionedTable(spark, path("logs/refreshes"), _REFRESH_ENTRY, keep=None)
+        self.response_log = Log(spark, path("logs/unusable_responses"))
+        self.fetch_log = Log(spark, path("logs/fetches"))
+        self.load_log = Log(spark, path("logs/loads"), _LOAD_ENTRY)
+        self.file_log = Log(spark, path("logs/loaded_files"), _FILE_ENTRY)
+        self.refresh_log = Log(spark, path("logs/refreshes"), _REFRESH_ENTRY)
+        self.logs = [table for table in vars(self).values() if isinstance(table, Log)]
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -53,10 +77,24 @@ class Warehouse:
         root = RunFolder(spark, shared_folder(spark), "warehouse")
         return cls(spark, root.path, f"analytics_{uuid.uuid4().hex}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str = "analytics") -> "Warehouse":
+        """An existing warehouse, with its tables entered in this session's catalog."""
+        warehouse = cls(spark, root, database)
+        if warehouse.snapshot.current() is None:
+            raise FileNotFoundError(f"no snapshot has been published in {warehouse.root}")
+        warehouse.snapshot.ensure()
+        warehouse.history.ensure()
+        return warehouse
+
     def path(self, name: str) -> str:
         """The folder of the table called ``name``."""
         return f"{self.root}/{name}"
 
+    def inbox(self, job: str = "load") -> Inbox:
+        """The lasting landing folder of a job."""
+        return Inbox(Folder(self.spark, self.path(f"landing/{job}")))
+
     def new_landing(self) -> RunLanding:
         """A landing folder for one run of a job."""
         return RunLanding(self.spark, self.path("landing"))

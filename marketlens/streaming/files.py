@@ -2,18 +2,20 @@
 
 import logging
 from contextlib import nullcontext
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from marketlens.functions.times import time_literal
+from marketlens.functions.times import POLL_INTERVAL, time_literal
 from marketlens.operators.landed import check_files, file_records
 from marketlens.operators.snapshots import current_snapshot, newest_stamp
 from marketlens.schema import BOOLEAN, LONG, QUOTE, TEXT, TIME, struct_of
-from marketlens.sources.folders import working_folder
-from marketlens.sources.landing import write_id
-from marketlens.sources.parquet_tables import VersionedTable
+from marketlens.sources.folders import RunFolder, working_folder
+from marketlens.sources.landing import empty_files, write_id
+from marketlens.sources.parquet_tables import PartitionedTable, VersionedTable
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.base import StreamJob
 
@@ -24,7 +26,24 @@ _DELIVERY = ["batch_id", "write_id"]
 _VERDICT = struct_of(batch_id=LONG, write_id=TEXT, landed_at=TIME, good=BOOLEAN, epoch=LONG)
 
 
-class RefreshStream(StreamJob):
+class FileStreamJob(StreamJob):
+    """A job that also sees the empty files of a watched folder, which Spark passes over."""
+
+    _stream: DataFrame | None = None
+
+    def start(self, stream: DataFrame, every: timedelta | None = POLL_INTERVAL) -> StreamingQuery:
+        self._stream = stream
+        return super().start(stream, every)
+
+    def _new_empty_files(self, handled: PartitionedTable, epoch: int) -> DataFrame | None:
+        """Those that no earlier epoch of ``handled`` names; None if no folder is watched."""
+        empty = None if self._stream is None else empty_files(self._stream)
+        if empty is None:
+            return None
+        return empty.join(handled.read().where(F.col("epoch") < epoch), "file_path", "left_anti")
+
+
+class RefreshStream(FileStreamJob):
     """Keeps the warehouse's history and snapshot up to date.
 
     A batch counts if all its files are good. Each cycle of the history is what the highest
@@ -46,6 +65,8 @@ class RefreshStream(StreamJob):
         self._ledger = VersionedTable(self.spark, self.path("ledger"), entry)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
+        if (empty := self._new_empty_files(self._files, epoch)) is not None:
+            batch = batch.unionByName(empty)
         self._files.overwrite(check_files(batch).select("*", write_id(), _epoch(epoch)))
         entries = (
             self._files.read([str(epoch)])
@@ -127,35 +148,45 @@ def _winners(ledger: DataFrame) -> DataFrame:
     )
 
 
-class RetireInputsStream(StreamJob):
+class RetireInputsStream(FileStreamJob):
     """Adds each good file's records to a table exactly once, and then removes the file.
 
-    Every file stands alone. A micro-batch lands its files in a folder of its own, loads them
-    into a partition that a replay overwrites, and retires the good ones last. Bad files stay.
+    Every file stands alone. Delivered rows land in the job's own inbox, are loaded into a partition
+    that a replay overwrites, and leave the inbox last if they are good. The files of a watched
+    folder are someone else's: they are loaded where they are, and never ``retired``.
     """
 
     name = "retire_inputs"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        record = struct_of(QUOTE, landed_as=TEXT, epoch=LONG)
-        receipt = struct_of(file_path=TEXT, landed_as=TEXT, good=BOOLEAN, epoch=LONG)
+        record = struct_of(QUOTE, file_path=TEXT, epoch=LONG)
+        receipt = struct_of(file_path=TEXT, retired=BOOLEAN, epoch=LONG)
         self.records = self.table("records", record, "epoch")
         self._receipts = self.table("receipts", receipt, "epoch")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        landing = self.warehouse.new_landing()
-        landing.receive(batch)
+        empty = self._new_empty_files(self._receipts, epoch)
         with working_folder(self.spark) as work:
-            checked = work.save("files", check_files(landing.files()))
-            landed = checked.withColumnRenamed("file_path", "landed_as").select("*", _epoch(epoch))
-            names = batch.select("file_path", landing.landed_as())
-            self.records.overwrite(file_records(landed, "landed_as", "epoch"))
-            self._receipts.overwrite(landed.join(names, "landed_as"))
-            landing.retire(checked.where("good"))
+            if empty is None:
+                receipts = self._land_load_and_retire(batch, epoch, work)
+            else:
+                checked = work.save("files", check_files(batch.unionByName(empty)))
+                self.records.overwrite(file_records(checked, "file_path", _epoch(epoch)))
+                receipts = checked.withColumn("retired", F.lit(False))
+            self._receipts.overwrite(receipts.select("*", _epoch(epoch)))
+
+    def _land_load_and_retire(self, batch: DataFrame, epoch: int, work: RunFolder) -> DataFrame:
+        inbox = self.warehouse.inbox(self.name)
+        checked = work.save("files", check_files(inbox.read(inbox.receive(batch), "delivered_as")))
+        delivered_as = F.col("delivered_as").alias("file_path")
+        self.records.overwrite(file_records(checked, delivered_as, _epoch(epoch)))
+        gone = inbox.retire(checked.where("good")).withColumn("retired", F.lit(True))
+        receipts = checked.join(gone, "file_path", "left").fillna({"retired": False})
+        return receipts.select(delivered_as, "retired")
 
     def read(self) -> DataFrame:
         """Per delivered file, whether it was ``retired`` and how many of its rows the table has."""
-        loaded = self.records.read().groupBy("landed_as").agg(F.count("*").alias("rows_loaded"))
-        files = self._receipts.read().join(loaded, "landed_as", "left").fillna({"rows_loaded": 0})
-        return files.select("file_path", F.col("good").alias("retired"), "rows_loaded")
+        loaded = self.records.read().groupBy("file_path").agg(F.count("*").alias("rows_loaded"))
+        files = self._receipts.read().join(loaded, "file_path", "left").fillna({"rows_loaded": 0})
+        return files.select("file_path", "retired", "rows_loaded")

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from marketlens.jobs import load, refresh
 from marketlens.operators import landed
 from marketlens.schema import FEED_RESPONSE, LANDED_FILE, QUOTE_COLUMNS
-from marketlens.sources.landing import read_landing, write_landing
+from marketlens.sources.folders import Folder
+from marketlens.sources.landing import Inbox, Landing, read_landing, write_landing
 from marketlens.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of, values_of
 from tests.samples import at, frame, landed_file, quote, response
@@ -22,6 +23,10 @@ def files(spark, *rows):
     return frame(spark, rows, LANDED_FILE)
 
 
+def full_disk(*arguments):
+    raise OSError("made-up failure")
+
+
 def left_in_landing(warehouse) -> list[Path]:
     return [path for path in Path(warehouse.path("landing")).rglob("[!._]*") if path.is_file()]
 
@@ -96,7 +101,7 @@ def test_a_folder_of_someone_else_is_loaded_but_left_alone(spark, warehouse, tmp
 
 
 def test_a_missing_input_fails_before_any_write(spark, warehouse, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="does not exist"):
         load.load_files(read_landing(spark, str(tmp_path / "nothing.json")), warehouse)
     assert not Path(warehouse.root).exists()
 
@@ -110,12 +115,17 @@ def test_loaded_batches_are_retired_and_a_bad_one_stays_whole(spark, warehouse,
         landed_file("good._COPYING_", 3, [quote("spoiled")]),
         landed_file("blank.json", 3, ""),
     )
-    for held in (0, 2):
-        audit = load.load_deliveries(deliveries, warehouse)
-        expected = [(1, 1, True, held, 1, 1), (2, 1, True, 1, 2, 2), (3, 2, False, 2, None, 2)]
-        assert_rows(audit.select(*AUDIT), expected)
-        assert values_of(warehouse.snapshot.read(), "id") == ["older"] * 2
-    assert [path.parent.name for path in left_in_landing(warehouse)] == ["batch_id=3"] * 4
+    audit = load.load_deliveries(deliveries, warehouse)
+    expected = [(1, 1, True, 0, 1, 1), (2, 1, True, 1, 2, 2), (3, 2, False, 2, None, 2)]
+    assert_rows(audit.select(*AUDIT), expected)
+    assert_rows(warehouse.snapshot.stored_versions(), [(0, 0), (1, 1), (2, 2)])
+
+    again = load.load_deliveries(deliveries, Warehouse(spark, warehouse.root))
+    assert_rows(again.select(*AUDIT), expected[2:])
+    assert_rows(warehouse.load_log.read_all().select(*AUDIT), expected)
+    assert values_of(warehouse.snapshot.read(), "id") == ["older"] * 2
+    assert [path.parent.name for path in left_in_landing(warehouse)] == ["batch_id=3"] * 2
+    assert [path.name for path in Path(warehouse.path("landing/load")).iterdir()] == ["batch_id=3"]
     assert "OLDER" in caplog.text
 
 
@@ -126,11 +136,8 @@ def test_an_empty_batch_empties_the_table(spark, warehouse):
 
 
 def test_a_failed_load_keeps_the_table_and_the_files(spark, warehouse, monkeypatch):
-    def full_disk(rows):
-        raise OSError("made-up failure")
-
     warehouse.snapshot.publish(frame(spark, [quote("old")]))
-    monkeypatch.setattr(warehouse.snapshot, "publish", full_disk)
+    monkeypatch.setattr(warehouse.snapshot, "new_versions", full_disk)
     with pytest.raises(OSError):
         load.load_deliveries(files(spark, landed_file("a.json", 1, [quote()])), warehouse)
     assert values_of(warehouse.snapshot.read(), "id") == ["old"]
@@ -139,16 +146,93 @@ def test_a_failed_load_keeps_the_table_and_the_files(spark, warehouse, monkeypat
 
 
 def test_retiring_ignores_files_that_are_gone_or_not_its_own(spark, warehouse):
-    landing = warehouse.new_landing()
-    landing.receive(files(spark, landed_file("a.json", 1, []), landed_file("b.json", 1, [])))
-    names = values_of(landing.files(), "file_path")
-    left_in_landing(warehouse)[0].unlink()
-    foreign = Path(warehouse.path("landing/foreign.json"))
+    inbox = warehouse.inbox()
+    inbox.receive(files(spark, landed_file("a.json", 1, []), landed_file("b.json", 1, [])))
+    foreign = left_in_landing(warehouse)[0].with_name("foreign.json")
     foreign.write_text("[]")
-    landing.retire(files(spark, *({"file_path": name} for name in [*names, "../foreign.json"])))
+    names = values_of(inbox.waiting(), "file_path")
+    next(foreign.parent.glob("*a.json")).unlink()
+    assert inbox.retire(files(spark, *({"file_path": name} for name in names))).count() == 2
     assert left_in_landing(warehouse) == [foreign]
 
 
+def test_a_file_of_zero_bytes_fails_its_batch_unless_it_is_json_lines(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    for batch, empty in [("batch-1", "b.jsonl"), ("batch-2", "b.json")]:
+        (inbox / batch).mkdir(parents=True)
+        (inbox / batch / "a.json").write_text(landed_file("a.json", 0, [quote(batch)])["content"])
+        for name in (empty, "_SUCCESS", ".a.json.swp", "c.json._COPYING_"):
+            (inbox / batch / name).touch()
+    audit = load.load_landing(Landing(Folder(spark, inbox)), warehouse)
+    assert_rows(audit.select(*AUDIT), [(1, 2, True, 0, 1, 1), (2, 2, False, 1, None, 1)])
+    assert values_of(warehouse.snapshot.read(), "id") == ["batch-1"]
+    rejects = landed.landing_rejects(read_landing(spark, str(inbox)))
+    assert rows_of(rejects, "file_path", "problem") == [(f"{inbox}/batch-2/b.json", "malformed")]
+
+
+def test_a_later_load_reads_only_what_is_new_or_delivered_anew(spark, warehouse, tmp_path):
+    landing = Landing(Folder(spark, tmp_path / "inbox"))
+
+    def batches_read_after_landing(*quotes) -> list[int]:
+        write_landing(frame(spark, quotes), landing.path)
+        return values_of(load.load_landing(landing, Warehouse(spark, warehouse.root)), "batch_id")
+
+    assert batches_read_after_landing(quote("a")) == [20260308000000]
+    assert batches_read_after_landing(quote("b", at(hours=1))) == [20260308010000]
+    assert batches_read_after_landing() == []
+    assert batches_read_after_landing(quote("c")) == [20260308000000]
+    assert warehouse.load_log.read_all().count() == 3
+
+
+def test_a_restart_between_load_and_removal_only_removes(spark, warehouse, monkeypatch):
+    deliveries = files(spark, landed_file("a.json", 1, [quote()]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Inbox, "retire", full_disk)
+        load.load_deliveries(deliveries, warehouse)
+    published = warehouse.snapshot.current()
+    assert load.load_deliveries(deliveries, Warehouse(spark, warehouse.root)).isEmpty()
+    assert warehouse.snapshot.current() == published and not left_in_landing(warehouse)
+
+
+def test_a_short_write_shows_in_the_audit_and_is_not_published(spark, warehouse, monkeypatch):
+    write = load._write_batches
+
+    def losing_a_record(checked, staging):
+        return write(checked.withColumn("records", F.slice("records", 1, 2)), staging)
+
+    monkeypatch.setattr(load, "_write_batches", losing_a_record)
+    batches = (landed_file(f"{size}.json", size, [quote(str(size))] * size) for size in (2, 3))
+    audit = load.load_files(files(spark, *batches), warehouse)
+    expected = [(2, 1, True, 0, 2, 2, 2), (3, 1, False, 2, 3, 2, 2)]
+    assert_rows(audit.select(*AUDIT, "rows_written"), expected)
+    assert values_of(warehouse.snapshot.read(), "id") == ["2", "2"]
+
+
+def test_more_batches_take_no_more_spark_jobs(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        batches = files(spark, *(landed_file(f"{n}.json", n, [quote()]) for n in range(count)))
+        spark.sparkContext.setJobGroup(f"{count} batches", "")
+        load.load_files(batches, Warehouse(spark, tmp_path / str(count)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} batches"))
+
+    # Adaptive execution may start a job more or less from run to run.
+    assert jobs_for(40) <= jobs_for(2) + 3
+
+
+def test_a_crash_after_publishing_leaves_one_right_log_row(spark, warehouse, monkeypatch):
+    warehouse.snapshot.publish(frame(spark, [quote()] * 5))
+    poll = frame(spark, [response(1, at(), [{"id": "a"}, {"id": "b"}])], FEED_RESPONSE)
+    monkeypatch.setattr(warehouse.refresh_log, "publish", full_disk)
+    with pytest.raises(OSError):
+        refresh.refresh(poll, warehouse)
+    published, restarted = warehouse.snapshot.current(), Warehouse(spark, warehouse.root)
+    assert refresh.refresh(poll, restarted).isEmpty() and restarted.snapshot.current() == published
+    assert rows_of(restarted.refresh_log.read_all()) == [(at(), True, 5, 2, 2, 0.0)]
+    assert rows_of(restarted.load_log.read_all(), "rows_before", "rows_after") == [(5, 2)]
+    assert restarted.history.read().count() == 2
+
+
 def test_refresh_survives_failed_cycles_and_restarts(spark, warehouse):
     recorded = [
         response(1, at(minutes=0), [{"id": "a", "market_cap": 5}, {}]),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens.jobs import upkeep
-from marketlens.sources.folders import checkpointed, shared_folder, working_folder
+from marketlens.sources.folders import RunFolder, checkpointed, shared_folder, working_folder
 from marketlens.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows_of, values_of
 from tests.samples import at, failing_at, frame, quote
@@ -124,6 +124,56 @@ def test_compacted_days_can_be_read_alone_and_compacted_again(spark, warehouse):
     assert values_of(warehouse.daily_history.read(["2026-03-07", "1999-01-01"]), "id") == ["b"]
 
 
+def test_the_history_has_each_cycle_once_through_compaction_and_redelivery(spark, warehouse):
+    def named_history() -> list[str]:
+        opened = Warehouse.open(spark, warehouse.root, "later_session")
+        assert_rows(spark.table(opened.history.name), spark.table("analytics.market_history"))
+        return sorted(values_of(spark.table("later_session.market_history"), "id"))
+
+    warehouse.snapshot.ensure()
+    stored = [quote("a", at(hours=2.5))] * 2 + [quote("b", at(hours=5)), quote("c", at(days=1))]
+    upkeep.append_history(frame(spark, stored), warehouse)
+    assert named_history() == [*"aabc"]
+    upkeep.compact_days(warehouse, before=at(days=1).date())
+    assert named_history() == [*"abc"]
+    assert values_of(warehouse.history.uncompacted(), "id") == ["c"]
+    upkeep.append_history(frame(spark, [quote("d", at(hours=5))]), warehouse)
+    assert named_history() == [*"aacd"]
+    assert at(hours=2.5) in values_of(spark.table(warehouse.history.name), "fetched_at")
+
+
+def test_retention_removes_only_superseded_versions_of_this_run(spark, warehouse, monkeypatch):
+    def publish(id: str) -> None:
+        Warehouse(spark, warehouse.root).snapshot.publish(frame(spark, [quote(id)]))
+
+    with monkeypatch.context() as other_run:
+        other_run.setattr(RunFolder, "_by_path", {})
+        publish("other run")
+    foreign, stray = warehouse.snapshot.current(), Path(warehouse.snapshot.path, "notes")
+    stray.mkdir()
+    for id in "abc":
+        publish(id)
+    with pytest.raises(ValueError):
+        upkeep.apply_retention(warehouse, keep=0)
+    for keep, left in [(2, "bc"), (1, "c"), (1, "c")]:
+        assert upkeep.apply_retention(warehouse, keep) == [foreign]
+        assert sorted(values_of(warehouse.snapshot.read_all(), "id")) == [*left, "other run"]
+    assert values_of(warehouse.snapshot.read(), "id") == ["c"] and stray.exists()
+
+
+def test_an_interrupted_merge_leaves_each_log_entry_once(spark, warehouse, monkeypatch):
+    entries = warehouse.fetch_log
+    for start in range(3):
+        entries.publish(spark.range(start, start + 1))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(RunFolder, "remove")
+        entries.merge()
+    assert sorted(values_of(entries.read_all(), "id")) == [0, 1, 2]
+    entries.publish(spark.range(3, 4))
+    assert entries.merge() == [] and len(list(Path(entries.path).iterdir())) == 1
+    assert sorted(values_of(entries.read_all(), "id")) == [0, 1, 2, 3]
+
+
 def test_a_late_quote_never_replaces_a_newer_one(spark, warehouse):
     upkeep.upsert_latest_quotes(frame(spark, [quote("a", at(hours=1)), quote("b")]), warehouse)
     for _ in range(2):
