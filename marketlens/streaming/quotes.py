@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,9 @@ from marketlens.functions.times import HOUR, POLL_INTERVAL, day_of, floor_time
 from marketlens.operators.cleaning import clean_quotes, project_fields
 from marketlens.operators.cycles import cycle_cards
 from marketlens.operators.prices import hourly_candles
-from marketlens.operators.trends import enters_strong_band, move_bands
+from marketlens.operators.sequences import along_time, previous
+from marketlens.operators.sightings import observations, sightings
+from marketlens.operators.trends import move_alerts
 from marketlens.schema import DATE, DOUBLE, LONG, QUOTE, STORAGE_ORDER, TEXT, TIME, struct_of
 from marketlens.session import shuffle_partitions
 from marketlens.sources.folders import working_folder
@@ -30,12 +32,8 @@ _PRICE = struct_of(id=TEXT, fetched_at=TIME, current_price=DOUBLE, hour_start=TI
 _CANDLE = struct_of(
     id=TEXT, hour_start=TIME, open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, observations=LONG
 )
-_CHANGE = struct_of(id=TEXT, fetched_at=TIME, change_pct=DOUBLE, day=DATE)
-_CLOSING = struct_of(id=TEXT, band=TEXT, day=DATE)
-_MONTHLY_CLOSING = struct_of(_CLOSING, month=DATE)
-_ALERT = struct_of(
-    id=TEXT, fetched_at=TIME, band=TEXT, previous_band=TEXT, change_pct=DOUBLE, day=DATE
-)
+_SIGHTING = struct_of(id=TEXT, fetched_at=TIME, change_pct=DOUBLE)
+_LINK = struct_of(_SIGHTING, previous_at=TIME, previous_pct=DOUBLE, day=DATE)
 
 
 class MarketCardsStream(StreamJob):
@@ -106,7 +104,7 @@ class HourlyCandlesStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._prices = self.table("prices", _PRICE, "hour_start")
+        self._prices = self.table("prices", _PRICE, "hour_start", order=["id"])
         self._candles = self.table("candles", _CANDLE, "hour_start", order=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -114,7 +112,8 @@ class HourlyCandlesStream(StreamJob):
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         hours = self._prices.partitions_of(batch)
-        self._prices.append(batch)
+        observed = observations(batch).withColumnRenamed("price", "current_price")
+        self._prices.append(self.prepare(observed))
         self._candles.overwrite(hourly_candles(self._prices.read(hours)))
 
     def read(self) -> DataFrame:
@@ -125,75 +124,77 @@ class HourlyCandlesStream(StreamJob):
 class MoveAlertsStream(StreamJob):
     """Keeps an alert for each time that an asset entered the strong-rise or strong-fall band.
 
-    A late row can add or withdraw its own alert and that of the asset's next sighting, which may
-    be days later. Changes are logged by day, and a much smaller table has the band in which each
-    asset closed each day. That table says how an asset opens a day and on which day it is seen
-    next, so only the days of the micro-batch and those that follow on from them are redone. For
-    the months before them, one closing per month stands in for the daily ones.
+    Whether a sighting is an alert depends only on its *link* to the one before. Each asset's latest
+    sighting is kept, so rows that come in order are linked without reading anything else. A late
+    row changes its own link and that of the next sighting, which may be days later. For those
+    assets alone, the logged links are read from the late row's day on; the first of them names the
+    sighting before that.
+
+    Links and alerts are only ever appended. News can only raise a sighting's change or move its
+    predecessor later, so its greatest row is the right one, and a replay does no harm.
     """
 
     name = "move_alerts"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._changes = self.table("changes", _CHANGE, "day")
-        self._closings = self.table("closings", _CLOSING, "day", order=["id"])
-        self._months = self.table("monthly_closings", _MONTHLY_CLOSING, "month")
-        self._alerts = self.table("alerts", _ALERT, "day", order=["id"])
+        self._latest = VersionedTable(self.spark, self.path("latest"), _SIGHTING)
+        self._links = self.table("links", _LINK, "day", order=["id"])
+        self._alerts = self.table("alerts", _LINK, "day", order=["id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         change = F.col("price_change_pct_24h").alias("change_pct")
-        return project_fields(stream).select("id", "fetched_at", change, day_of().alias("day"))
+        return project_fields(stream).select("id", "fetched_at", change).dropna()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        days = self._changes.partitions_of(batch)
-        if not days:
-            return
-        self._changes.append(batch)
-        closings = self._updated_closings(days)
         with working_folder(self.spark) as work:
-            openings = work.save("openings", _openings(closings).where(F.col("day") >= min(days)))
-            following_on = openings.where(F.col("last_day").cast("string").isin(days))
-            days |= self._alerts.partitions_of(following_on)
-            redone = openings.where(F.col("day").cast("string").isin(days))
-            self._alerts.overwrite(self._alerts_of(days, redone), covering=redone)
-
-    def _bands(self, days: set[str]) -> DataFrame:
-        return move_bands(self._changes.read(days)).withColumn("day", day_of())
-
-    def _updated_closings(self, days: set[str]) -> DataFrame:
-        """Redo the closings of ``days``. Returns daily ones from their month on, monthly before."""
-        last_of_day = F.max_by("band", "fetched_at").alias("band")
-        self._closings.overwrite(self._bands(days).groupBy("id", "day").agg(last_of_day))
-
-        first_month = F.trunc(F.lit(min(days)).cast("date"), "month")
-        recent = self._closings.read().where(F.col("day") >= first_month)
-        last_of_month = F.max("day").alias("day"), F.max_by("band", "day").alias("band")
-        by_month = recent.groupBy("id", F.trunc("day", "month").alias("month"))
-        self._months.overwrite(by_month.agg(*last_of_month))
-        earlier = self._months.read().where(F.col("month") < first_month)
-        return recent.unionByName(earlier.drop("month"))
-
-    def _alerts_of(self, days: set[str], openings: DataFrame) -> DataFrame:
-        earlier_today = F.lag("band").over(Window.partitionBy("id", "day").orderBy("fetched_at"))
-        return (
-            self._bands(days)
-            .join(openings, ["id", "day"], "left")
-            .withColumn("previous_band", F.coalesce(earlier_today, "opening_band"))
-            .where(enters_strong_band())
+            new = work.save("new", sightings(batch, F.max("change_pct").alias("change_pct")))
+            latest = self._latest.read()
+            firsts = new.groupBy("id").agg(F.min("fetched_at").alias("since"))
+            known = work.save("known", latest.join(firsts, "id"))
+            late = known.where(F.col("since") <= F.col("fetched_at"))
+            earlier = known.drop("since").union(self._logged(late))
+            links = work.save("links", _new_links(new, earlier))
+
+            alerts = move_alerts(links.join(late.select("id", "since"), "id", "left"))
+            self._alerts.append(alerts.where(F.col("is_alert") | F.col("since").isNotNull()))
+            self._links.append(links)
+            newest = F.max(F.struct("fetched_at", "change_pct")).alias("newest")
+            updated = latest.union(new).groupBy("id").agg(newest)
+            self._latest.publish(updated.select("id", "newest.*"))
+
+    def _logged(self, late: DataFrame) -> DataFrame:
+        """The sightings of the ``late`` assets from ``since`` on, and the one before those."""
+        (first_day,) = late.agg(F.min(day_of("since"))).first()
+        if first_day is None:
+            return late.drop("since")
+        recent = self._links.read().where(F.col("day") >= first_day)
+        links = recent.join(late.select("id", "since"), "id").where("fetched_at >= since")
+        ends = F.arrays_zip(
+            F.array("fetched_at", "previous_at"), F.array("change_pct", "previous_pct")
         )
+        return links.select("id", F.inline(ends)).toDF(*_SIGHTING.names).dropna()
 
     def read(self) -> DataFrame:
         """The alerts that currently stand."""
-        return self._alerts.read().drop("day")
-
-
-def _openings(closings: DataFrame) -> DataFrame:
-    """Per asset and day, the last earlier day on which it was seen and its band then."""
-    by_day = Window.partitionBy("id").orderBy("day")
-    return closings.select(
-        "id",
-        "day",
-        F.lag("day").over(by_day).alias("last_day"),
-        F.lag("band").over(by_day).alias("opening_band"),
+        link = F.max(F.struct("change_pct", "previous_at", "previous_pct")).alias("link")
+        links = sightings(self._alerts.read(), link).select("id", "fetched_at", "link.*")
+        standing = move_alerts(links).where("is_alert")
+        return standing.select("id", "fetched_at", "band", "previous_band", "change_pct")
+
+
+def _new_links(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The links of the ``new`` sightings, and of the ``known`` ones that now follow one of them."""
+    both = new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
+    merged = sightings(both, *(F.max(name).alias(name) for name in ("change_pct", "is_new")))
+    before = previous(F.struct("fetched_at", "change_pct", "is_new"))
+    return (
+        along_time(merged, ["id"], before=before)
+        .where(F.col("is_new") | F.col("before.is_new"))
+        .select(
+            *_SIGHTING.names,
+            F.col("before.fetched_at").alias("previous_at"),
+            F.col("before.change_pct").alias("previous_pct"),
+            day_of().alias("day"),
+        )
     )

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.plans.catalog import equivalent_sql
+from marketlens.schema import FEED_QUOTE
 from marketlens.sources.landing import stream_landing, write_landing
+from marketlens.sources.parquet_tables import PartitionedTable
 from marketlens.sources.tables import stream_feed_quotes, stream_landing_files
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming import files, quotes
@@ -115,9 +117,37 @@ def test_a_watched_folder_takes_a_cycle_that_is_landed_again_once(spark, warehou
     assert values_of(job.catch_up(stream_landing(spark, inbox)), "id") == ["second"]
 
 
-def test_only_bad_files_stay_in_the_landing_folder(deliver, warehouse):
+def test_a_file_of_zero_bytes_spoils_its_batch_in_a_watched_folder(spark, warehouse, tmp_path):
+    inbox, job = tmp_path / "inbox", files.RefreshStream(warehouse)
+
+    def snapshot_after(batch: int, *names: str) -> list[str]:
+        (inbox / f"batch-{batch}").mkdir(parents=True, exist_ok=True)
+        content = landed_file("a.json", batch, [quote(str(batch), at(hours=batch))])["content"]
+        for name in names:
+            (inbox / f"batch-{batch}" / name).write_text("" if "empty" in name else content)
+        job.catch_up(stream_landing(spark, str(inbox)))
+        return values_of(warehouse.snapshot.read(), "id")
+
+    assert snapshot_after(1, "a.json", "empty.jsonl") == ["1"]
+    assert snapshot_after(2, "a.json", "empty.json") == ["1"]
+    assert snapshot_after(1, "empty.json") == []
+    assert sorted(values_of(job.bad_files(), "batch_id")) == [1, 2]
+
+
+def test_watched_files_are_loaded_but_not_called_retired(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_landing(frame(spark, [quote()] * 2).coalesce(1), str(inbox))
+    before = set(inbox.rglob("*"))
+    receipts = files.RetireInputsStream(warehouse).catch_up(stream_landing(spark, str(inbox)))
+    assert rows_of(receipts, "retired", "rows_loaded") == [(False, 2)]
+    assert set(inbox.rglob("*")) == before
+
+
+def test_only_bad_files_stay_in_the_landing_folder_even_after_a_replay(deliver, warehouse):
     delivered = [landed_file("good.json", 1, [quote()] * 2), landed_file("cut.json", 1, "[{")]
-    receipts = deliver(files.RetireInputsStream, "landing_files", delivered)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        deliver(crashing(files.RetireInputsStream), "landing_files", delivered)
+    receipts = deliver(files.RetireInputsStream, "landing_files", [])
     assert_rows(receipts, [("good.json", True, 2), ("cut.json", False, 0)])
     (remaining,) = Path(warehouse.path("landing")).rglob("*.json")
     assert remaining.name.endswith("cut.json") and remaining.read_text().strip() == "[{"
@@ -152,6 +182,18 @@ def test_a_late_row_withdraws_and_restores_a_much_later_alert(deliver, middle, l
     assert alerts_after(middle, 8.0) == [(at(days=0), None)]
 
 
+def test_rows_that_come_in_order_read_nothing_of_the_day(spark, warehouse, monkeypatch):
+    job, changes = quotes.MoveAlertsStream(warehouse), [1.0, 6.0, 7.0, -9.0]
+    with monkeypatch.context() as patch:
+        patch.delattr(PartitionedTable, "read")
+        for epoch, change in enumerate(changes):
+            rows = [feed_quote(id, at(minutes=epoch), price_change_pct_24h=change) for id in "ab"]
+            job.process(job.prepare(frame(spark, rows, FEED_QUOTE)), epoch)
+            assert job._latest.read().count() == 2
+    alerts = rows_of(job.read().where("id = 'a'").orderBy("fetched_at"), "band", "previous_band")
+    assert alerts == [("strong_up", "calm"), ("strong_down", "strong_up")]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_feed_quotes(spark, str(tmp_path))
