@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import correlation, prices
+from marketlens.operators import correlation, indicators, prices
 from marketlens.plans import sql_parts as sql
 from marketlens.sources.tables import read_history
 
@@ -116,3 +116,47 @@ SELECT a.id AS id_a, b.id AS id_b, count(*) AS shared,
 FROM moves a JOIN moves b ON a.fetched_at = b.fetched_at AND a.id < b.id GROUP BY 1, 2
 HAVING shared >= 30 AND isfinite(correlation) AND correlation >= 0.8
 """
+
+
+def period_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In every six-hour period, the pairs of assets priced throughout it that moved together."""
+    return correlation.period_correlations(read_history(spark, data_dir))
+
+
+PERIOD_CORRELATIONS_SQL = f"""
+WITH {sql.observations()}, {sql.CYCLES}, {sql.MOVES}, periods AS (
+    SELECT time_bucket(INTERVAL 6 HOUR, fetched_at) AS period_start, min(fetched_at) AS opening,
+           count(*) - 1 AS moves
+    FROM cycles GROUP BY 1 HAVING count(*) > 10
+), complete AS (
+    SELECT * FROM moves JOIN periods ON period_start = time_bucket(INTERVAL 6 HOUR, fetched_at)
+    WHERE fetched_at > opening QUALIFY count(*) OVER (PARTITION BY id, period_start) = periods.moves
+)
+SELECT a.period_start, a.id AS id_a, b.id AS id_b, count(*) AS moves,
+       corr(a.log_return, b.log_return) AS correlation
+FROM complete a JOIN complete b ON a.fetched_at = b.fetched_at AND a.id < b.id GROUP BY 1, 2, 3
+HAVING isfinite(correlation) AND correlation >= 0.8
+"""
+
+
+def resample_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's price on the 10-minute schedule, carried for up to a day across gaps."""
+    return indicators.resample_prices(read_history(spark, data_dir))
+
+
+RESAMPLE_PRICES_SQL = f"""
+WITH {sql.observations()}, slots AS (
+    SELECT id, unnest(generate_series(time_bucket(INTERVAL 10 MINUTE, min(fetched_at)),
+                                      max(fetched_at), INTERVAL 10 MINUTE)) AS slot_start
+    FROM observations GROUP BY id
+)
+SELECT slots.id, slot_start, price, fetched_at AS observed_at, fetched_at < slot_start AS filled
+FROM slots ASOF JOIN observations
+     ON slots.id = observations.id AND slot_start + INTERVAL 10 MINUTE > fetched_at
+WHERE slot_start <= fetched_at + INTERVAL 24 HOUR
+"""
+
+
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's fast and slow moving average and its relative strength at each price."""
+    return indicators.momentum_indicators(read_history(spark, data_dir))
