@@ -11,15 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.times import POLL_INTERVAL, day_of
-from marketlens.jobs import fetch, load, refresh, reports, upkeep
+from marketlens.functions.times import POLL_INTERVAL
+from marketlens.jobs import analyses, fetch, load, refresh, reports, upkeep
 from marketlens.operators.cleaning import clean_quotes
 from marketlens.operators.landed import landing_rejects
 from marketlens.plans.catalog import PLANS
 from marketlens.session import build_session
 from marketlens.sources import tables
 from marketlens.sources.feed import LiveFeed
-from marketlens.sources.landing import read_landing, stream_landing
+from marketlens.sources.folders import Folder
+from marketlens.sources.landing import Landing, read_landing, stream_landing
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming import files, quotes
 
@@ -47,10 +48,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_spark(args), args.warehouse, args.database)
 
 
-def _published(warehouse: Warehouse) -> DataFrame:
-    if warehouse.snapshot.current() is None:
-        raise FileNotFoundError(f"no snapshot has been published in {warehouse.root}")
-    return warehouse.snapshot.read()
+def _opened(args: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(_spark(args), args.warehouse, args.database)
 
 
 def _responses(args: argparse.Namespace) -> DataFrame:
@@ -80,14 +79,14 @@ def _fetch(args: argparse.Namespace) -> int | None:
 
 
 def _load(args: argparse.Namespace) -> int:
-    """Replace the snapshot with landed batches. Exits with 1 if a batch was rejected."""
+    """Replace the snapshot with the batches not yet loaded. Exits with 1 if one was rejected."""
     warehouse = _warehouse(args)
     if args.landing:
-        audit = load.load_files(read_landing(warehouse.spark, args.landing), warehouse)
+        audit = load.load_landing(Landing(Folder(warehouse.spark, args.landing)), warehouse)
     else:
         deliveries = tables.read_landing_files(warehouse.spark, args.data)
         audit = load.load_deliveries(deliveries, warehouse)
-    _show(audit.orderBy("batch_id"), args)
+    _show(audit.drop("delivery").orderBy("batch_id"), args)
     return 0 if audit.where(~F.col("loaded")).isEmpty() else 1
 
 
@@ -141,43 +140,66 @@ def _upsert_latest(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite the history as days, without rows that were stored twice."""
-    warehouse = _warehouse(args)
-    history = warehouse.history.read()
-    recent = history.where(day_of() >= F.lit(args.since)) if args.since else history
-    upkeep.compact_history(recent, warehouse)
+    upkeep.compact_days(_warehouse(args), args.since)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Merge the logs and print earlier runs' superseded folders, which are safe to delete."""
+    for folder in upkeep.apply_retention(_opened(args), args.keep):
+        print(folder)
 
 
 def _check(args: argparse.Namespace) -> None:
     """Inspect the published snapshot."""
-    lines = reports.inspect_snapshot(_published(_warehouse(args)))
+    lines = reports.inspect_snapshot(_opened(args).snapshot.read())
     _show(lines.orderBy("section", "position"), args)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Publish the dashboard's charts and cards, and print their folder."""
-    warehouse = _warehouse(args)
-    reports.refresh_dashboard(_published(warehouse), warehouse)
+    warehouse = _opened(args)
+    reports.refresh_dashboard(warehouse.snapshot.read(), warehouse)
     print(warehouse.dashboard.current())
 
 
 def _explore(args: argparse.Namespace) -> None:
     """Publish the 28 standard analyses, and print their folder."""
-    warehouse = _warehouse(args)
-    reports.explore(_published(warehouse), warehouse.history.read(), warehouse)
+    warehouse = _opened(args)
+    history = warehouse.spark.table(warehouse.history.name)
+    reports.explore(warehouse.snapshot.read(), history, warehouse)
     print(warehouse.exploration.current())
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run one plan on a folder of tables."""
-    result = PLANS[args.plan](_spark(args), args.data)
+    """Run an analysis on a warehouse, or a plan on a folder of tables."""
+    if args.warehouse:
+        result = analyses.analyse(_opened(args), args.name, **dict(args.arg))
+    elif args.name not in PLANS:
+        raise ValueError(f"{args.name} is not a plan; `plans` lists them")
+    elif args.arg:
+        raise ValueError("a plan takes no arguments; --arg needs --warehouse")
+    else:
+        result = PLANS[args.name](_spark(args), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result, args)
 
 
+def _tables(args: argparse.Namespace) -> None:
+    """List a warehouse's catalog tables with their columns and types."""
+    for name, columns in analyses.describe_tables(_opened(args)).items():
+        print(name, *(f"  {column:24}{kind}" for column, kind in columns), sep="\n")
+
+
+def _analyses(args: argparse.Namespace) -> None:
+    """List the analyses that `query --warehouse` can run, with their arguments."""
+    for name in analyses.ANALYSES:
+        print(f"{name:26}{' '.join(analyses.options(name))}".rstrip())
+
+
 def _plans(args: argparse.Namespace) -> None:
-    """List the plans that `query` can run."""
+    """List the plans that `query --data` can run."""
     for name, plan in PLANS.items():
         print(f"{name:26}{inspect.getdoc(plan)}")
 
@@ -188,9 +210,16 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, is_assigned, value = text.partition("=")
+    if not is_assigned:
+        raise argparse.ArgumentTypeError("write an argument as NAME=VALUE")
+    return name, value
+
+
 _OPTIONS = {
     "--warehouse": {"help": "root folder of the maintained tables"},
-    "--database": {"default": "analytics", "help": "catalog database of the snapshot"},
+    "--database": {"default": "analytics", "help": "catalog database of the tables"},
     "--data": {"help": "folder of input tables, each as <name>.parquet"},
     "--landing": {"help": "landing folder of JSON files"},
     "--url": {"help": "listing endpoint of a live feed"},
@@ -205,12 +234,20 @@ _OPTIONS = {
     },
     "--no-history": {"action": "store_true", "help": "keep only the snapshot"},
     "--dashboard": {"action": "store_true", "help": "refresh the dashboard after each run"},
-    "--since": {"type": date.fromisoformat, "help": "first day to rewrite"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "first day to rewrite"},
+    "--keep": {"type": int, "default": 3, "help": "versions of each table to keep, at least 1"},
+    "--arg": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "an argument of the analysis, such as symbol=ETH or n=25; durations are minutes",
+    },
     "--output": {"help": "new folder for the result as Parquet, instead of printing it"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--rows": {"type": int, "default": 40, "help": "most rows to print"},
     "job": {"choices": [*_FILE_STREAMS, *_QUOTE_STREAMS]},
-    "plan": {"choices": list(PLANS), "metavar": "PLAN"},
+    "name": {"help": "as listed by `analyses` or `plans`"},
 }
 
 
@@ -228,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
             alternatives = sub.add_mutually_exclusive_group(required=True)
             for option in one_of:
                 alternatives.add_argument(option, **_OPTIONS[option])
-        for_warehouse = ["--database"] if "--warehouse" in required else []
+        for_warehouse = ["--database"] if "--warehouse" in (*required, *one_of) else []
         for option in (*optional, *for_warehouse, "--master", "--rows"):
             sub.add_argument(option, **_OPTIONS[option])
 
@@ -242,10 +279,13 @@ def _parser() -> argparse.ArgumentParser:
     command("append-history", _append_history, ["--warehouse", "--data"])
     command("upsert-latest", _upsert_latest, ["--warehouse", "--data"])
     command("compact", _compact, ["--warehouse"], optional=["--since"])
+    command("expire", _expire, ["--warehouse"], optional=["--keep"])
+    command("tables", _tables, ["--warehouse"])
     command("check", _check, ["--warehouse"])
     command("dashboard", _dashboard, ["--warehouse"])
     command("explore", _explore, ["--warehouse"])
-    command("query", _query, ["plan", "--data"], optional=["--output"])
+    command("query", _query, ["name"], ["--warehouse", "--data"], ["--arg", "--output"])
+    command("analyses", _analyses)
     command("plans", _plans)
     return parser
 
