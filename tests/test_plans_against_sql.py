@@ -1,5 +1,6 @@
 """Every plan that has equivalent SQL gives the rows that DuckDB gives, whatever the tables hold."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -21,9 +22,11 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, odd_tables, empty_tables):
+def comparisons(request, spark, odd_tables, empty_tables):
     """Starts the comparisons of all selected tests, several at a time, since each mostly waits."""
-    folders = {"sample": data_root / "sf0.01", "odd": odd_tables, "empty": empty_tables}
+    folders = {"odd": odd_tables, "empty": empty_tables}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("data_root") / "sf0.01"
 
     def compare(tables: str, name: str) -> int:
         result = PLANS[name](spark, str(folders[tables]))
@@ -38,6 +41,8 @@ def comparisons(request, spark, data_root, odd_tables, empty_tables):
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_plan_matches_its_sql(request, comparisons, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     matching_rows = comparisons[request.node].result()
     assert matching_rows <= 1 if tables == "empty" else matching_rows > 0
 
