@@ -18,21 +18,22 @@ REDACTION = "[SECRET]"
 CONTEXT = 40
 
 # Words that announce a credential, and words that announce a harmless identifier.
-_SECRET_WORDS = "key token secret password passwd passphrase pwd pass credential auth bearer".split()
-_HARMLESS_WORDS = """commit sha md5 hash checksum digest integrity etag uuid guid id revision version
-    fingerprint order invoice tracking serial""".split()
+_SECRET_WORDS = """key token secret password passwd passphrase pwd pass credential auth
+    bearer""".split()
+_HARMLESS_WORDS = """commit sha md5 hash checksum digest integrity etag uuid guid id revision
+    version fingerprint order invoice tracking serial""".split()
 
 # Words that mark a value as an illustration.
 _EXAMPLE_WORDS = "example sample dummy fake placeholder replace todo".split()
 
 # Words of which identifiers, paths and placeholders are commonly made.
 DICTIONARY = """access account admin application auth buffer build cache change class client config
-    connection content controller create data default demo document dummy element environ error event
-    example factory fake file format get handler header here http image index input insert item key
-    library list load local main manager message model module name number object output page parse
-    password path placeholder project public read redacted release replace report request resource
-    response result sample secret server service session set settings source static stream string
-    system test text token type update user util value version view write your""".split()
+    connection content controller create data default demo document dummy element environ error
+    event example factory fake file format get handler header here http image index input insert
+    item key library list load local main manager message model module name number object output
+    page parse password path placeholder project public read redacted release replace report request
+    resource response result sample secret server service session set settings source static stream
+    string system test text token type update user util value version view write your""".split()
 
 # How the keys of well-known services start.
 _PROVIDER_PREFIXES = r"""AKIA ASIA AIza gh[opsru]_ github_pat_ glpat- [rs]k_live_ sk- xox[abprs]-
@@ -42,8 +43,16 @@ _PROVIDER_PREFIXES = r"""AKIA ASIA AIza gh[opsru]_ github_pat_ glpat- [rs]k_live
 _RISKY_PATHS = r"\.env|config|settings|credentials|secrets|deploy|\.ya?ml$|\.properties$|\.pem$"
 _HARMLESS_PATHS = r"test|example|sample|docs?/|readme|\.md$|lock|\.sum$|changelog"
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[\w\s+/=:,\\-]{0,20000}?-----END [A-Z ]{0,45}-----"
-_LONG_RUN = r"(?=[\w+/-]{16})(?=[\w+/-][a-z_+/-]*+[A-Z\d])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}(?!\w)"
+# A candidate is a private key, a long run that has a digit or an inner capital, a value assigned
+# to one of the secret words, or the password in a URL.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"[\w\s+/=:,\\-]{0,20000}?-----END [A-Z ]{0,45}-----"
+)
+_LONG_RUN = (
+    r"(?=[\w+/-]{16})(?=[\w+/-][a-z_+/-]*+[A-Z\d])"
+    r"[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}(?!\w)"
+)
 _ASSIGNED = (
     r"""(?<=[=:][ \t]{0,2}["']?)"""
     rf"""(?<=(?i:{"|".join(_SECRET_WORDS)})["']?[ \t]{{0,2}}[=:][ \t]{{0,2}}["']?)"""
@@ -119,9 +128,16 @@ def _in_context(text: Column) -> Column:
 
 
 def _zipped(found: Column, between: Column) -> Column:
-    """Each ``candidate`` with what stands ``before`` and ``after`` it, up to its neighbours."""
+    """Each ``candidate`` with what stands ``before`` and ``after`` it.
+
+    What stands before includes the previous candidate, which may be the long name of a variable.
+    """
     count = F.size(found)
-    before = F.transform(F.slice(between, 1, count), lambda piece: F.right(piece, F.lit(CONTEXT)))
+    before = F.zip_with(
+        F.slice(F.array_prepend(found, ""), 1, count),
+        F.slice(between, 1, count),
+        lambda earlier, piece: F.right(F.concat(earlier, piece), F.lit(CONTEXT)),
+    )
     after = F.transform(F.slice(between, 2, count), lambda piece: F.left(piece, F.lit(CONTEXT)))
     zipped = F.arrays_zip(found, before, after)
     return zipped.cast("array<struct<candidate: string, before: string, after: string>>")
