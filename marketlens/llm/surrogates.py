@@ -19,19 +19,22 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.json_records import computed_once
 from marketlens.llm import personal_data as known
 from marketlens.operators.skew import look_up_narrow
 from marketlens.sources.folders import checkpointed
 
-# After this many collisions a format counts as full, and its surrogates get a character longer.
-_TRIES_PER_LENGTH = 6
+# An entity whose first surrogate collides tries this many in each further round. After so many
+# rounds its format counts as full, and the surrogates get one place longer.
+_TRIES_PER_ROUND = 8
+_ROUNDS_PER_LENGTH = 4
 
 _ENTITY = ["kind", "value"]
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """The same rows with surrogates in ``text``. Their number is added or replaced as ``n_replaced``.
+    """The same rows with surrogates in ``text``, counted in a new or replaced ``n_replaced``.
 
     The result depends only on ``key`` and on which entities the corpus holds. The key lets its
     holder test guesses, and so do the query plans, so guard Spark's event logs like the key.
@@ -54,7 +57,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
 
     between = F.split("row.text", _pattern(F.col("names")))
-    rewritten = F.array_join(F.zip_with(between, "replacements", lambda a, b: F.concat_ws("", a, b)), "")
+    pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
+    rewritten = F.array_join(pieces, "")
     is_edited = F.col("replacements").isNotNull()
     edited = (
         F.col("row")
@@ -84,8 +88,9 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
     classified = F.when(mention.contains("@"), "email").when(mention.isin(*partner), "given")
     for name, pattern in known.NUMBERS.items():
         classified = classified.when(mention.rlike(f"^(?:{pattern})$"), name)
+    national_digits = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\D", "")
     value = (
-        F.when(kind.isin("ssn", "card", "phone"), F.regexp_replace(mention, _COUNTRY_CODE + r"|\D", ""))
+        F.when(kind.isin("ssn", "card", "phone"), national_digits)
         .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=\d)", ""))
         .otherwise(F.lower(mention))
     )
@@ -116,22 +121,28 @@ def _given_name_partners(key: str) -> dict[str, str]:
 def _assigned(entities: DataFrame, key: str, reserved: list[str]) -> DataFrame:
     """Each entity with a ``surrogate`` that is no entity's value and no other entity's surrogate.
 
-    In each round the entities still without one propose the next of their keyed sequence. Of those
-    that propose the same free one, the smallest wins. Usually the first round settles nearly all.
+    In each round the entities still without one claim the next free one of their keyed sequence,
+    and of those that claim the same, the smallest wins. Usually the first round settles nearly all.
     """
     state = checkpointed(entities.withColumn("surrogate", F.lit(None).cast("string")))
-    for attempt in itertools.count():
+    for number in itertools.count():
         waiting = state.where(F.col("surrogate").isNull())
         if waiting.isEmpty():
             return state
         taken = state.select("kind", F.explode(F.array("value", "surrogate")).alias("proposal"))
-        draw = _keyed_hash(key, F.concat_ws(":", F.lit(attempt), *_ENTITY))
+        draws = F.transform(
+            F.sequence(F.lit(1), F.lit(_TRIES_PER_ROUND if number else 1)),
+            lambda turn: _keyed_hash(key, F.concat_ws(":", F.lit(number), turn, *_ENTITY)),
+        )
         winners = (
-            waiting.select(*_ENTITY, F.explode(F.array(draw)).alias("draw"))
-            .groupBy("kind", _proposal(attempt // _TRIES_PER_LENGTH).alias("proposal"))
-            .agg(F.min("value").alias("value"))
+            waiting.select(*_ENTITY, F.posexplode(draws).alias("turn", "draw"))
+            .withColumn("proposal", computed_once(_proposal(number // _ROUNDS_PER_LENGTH)))
             .where(~F.col("proposal").isin([name.lower() for name in reserved]))
             .join(taken.dropna(), ["kind", "proposal"], "left_anti")
+            .groupBy(_ENTITY)
+            .agg(F.min_by("proposal", "turn").alias("proposal"))
+            .groupBy("kind", "proposal")
+            .agg(F.min("value").alias("value"))
         )
         surrogate = F.coalesce("surrogate", "proposal").alias("surrogate")
         state = checkpointed(state.join(winners, _ENTITY, "left").select(*_ENTITY, surrogate))
@@ -146,7 +157,7 @@ def _keyed_hash(key: str, message: Column) -> Column:
 
 
 def _proposal(extra: int) -> Column:
-    """A surrogate for the ``value`` of this ``kind`` from its ``draw``, ``extra`` characters longer."""
+    """A surrogate for a ``value`` of some ``kind`` from its ``draw``, ``extra`` places longer."""
     kind, value = F.col("kind"), F.col("value")
 
     def keeping(ending: str) -> Column:

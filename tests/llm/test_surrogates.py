@@ -23,7 +23,7 @@ TEXTS = {
     "phones": "+1 (202) 555-0143 | 202-555-0143 | +12025550143 | +49 30 5550143",
     "cards": "4111 1111 1111 1111 | 4111111111111111",
     "others": "Jo.Doe7@mail.example.org | JO.DOE7@MAIL.EXAMPLE.ORG | 203.0.113.9 | 078-05-1120",
-    "harmless": "Version 1.2.3.4.5 of 2024-01-31, pi is 3.141592653589793, the Apache License, Anna.",
+    "harmless": "Version 1.2.3.4.5 of 2024-01-31, pi 3.141592653589793, Apache License, Anna.",
 }
 
 
@@ -80,7 +80,7 @@ def test_surrogates_depend_on_the_key_alone(spark, result):
 
 
 def test_a_crowded_format_stays_free_of_collisions(spark, monkeypatch):
-    monkeypatch.setattr(surrogates, "_TRIES_PER_LENGTH", 2)
+    monkeypatch.setattr(surrogates, "_ROUNDS_PER_LENGTH", 2)
     names = [first + second for first in "BCDFGHJKLMNP" for second in "aeiou"]
     found = [text[3:] for text in rewritten(spark, [f"Mr {name}" for name in names * 2])]
     assert found[:60] == found[60:] and len(set(found)) == 60 and not set(found) & set(names)
