@@ -195,7 +195,8 @@ def _tiled(pairs: pa.RecordBatch, min_tile: int) -> pa.RecordBatch:
     for row in range(len(pairs)):
         # Where words were left out, a token that matches nothing keeps tiles from joining up.
         gaps = np.flatnonzero(np.diff(places[row]) > 1) + 1
-        text, place = np.insert(words[row].astype(object), gaps, None), np.insert(places[row], gaps, 0)
+        text = np.insert(words[row].astype(object), gaps, None)
+        place = np.insert(places[row], gaps, 0)
         found = greedy_tiles(patterns[row].tolist(), text, min_tile)
         tiles.append([(here, place[there], length) for here, there, length in found])
     return (

@@ -83,8 +83,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    is_zero = F.forall("embedding", lambda x: x == 0)
     return (
-        typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
+        typed.where(F.col("vec_id").isNotNull() & is_finite & ~is_zero)
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
     )
@@ -170,7 +171,7 @@ class _Index:
         return routes.withColumn("shard", F.explode("shard"))
 
     def search(self, visits: DataFrame) -> DataFrame:
-        """The ``ids`` and ``score`` of the best vectors of each shard that a ``query_id`` visits."""
+        """The ``ids`` and ``score`` of the best vectors in each shard a ``query_id`` visits."""
         projection, kept = self._projection, self._kept
 
         def search_shard(stored: pa.Table, asking: pa.Table) -> pa.Table:

@@ -67,4 +67,5 @@ _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 
 # A title or a listed given name, and up to three further names on the same line.
-PERSON = rf"(?=\p{{Lu}}){WORD_START}(?:{_TITLE}(?: {_TITLE})?|{_GIVEN})(?:[ -]{NAME}){{1,3}}{WORD_END}"
+_INTRODUCTION = rf"(?:{_TITLE}(?: {_TITLE})?|{_GIVEN})"
+PERSON = rf"(?=\p{{Lu}}){WORD_START}{_INTRODUCTION}(?:[ -]{NAME}){{1,3}}{WORD_END}"

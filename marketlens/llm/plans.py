@@ -63,7 +63,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A draw of documents like those labelled good, as large a share as these have of the labels."""
+    """A draw of documents like those labelled good, in the share that the labels call good."""
     docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
     is_good = F.col("quality") == 1
     good = broadcast_if_small(labels.where(is_good).select("doc_id"))

@@ -26,10 +26,11 @@ def greedy_tiles(pattern: Tokens, text: Tokens, min_tile: int) -> list[tuple[int
         queue = sorted(_maximal_matches(pattern, text, search_length))
         while queue:
             negative, here, there = heapq.heappop(queue)
-            free = list(_free_stretches(pattern, text, here, there, -negative))
-            if free == [(0, -negative)]:
-                tiles.append((here, there, -negative))
-                pattern[here : here - negative] = text[there : there - negative] = [None] * -negative
+            size = -negative
+            free = list(_free_stretches(pattern, text, here, there, size))
+            if free == [(0, size)]:
+                tiles.append((here, there, size))
+                pattern[here : here + size] = text[there : there + size] = [None] * size
                 continue
             for skipped, length in free:
                 if length >= search_length:

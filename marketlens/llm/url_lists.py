@@ -17,7 +17,11 @@ from marketlens.sources.folders import checkpointed
 # Where entries contradict each other, the action further right wins.
 _ACTIONS = ["remove", "allow", "block"]
 
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+# The groups are the host and the path.
+_URL = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+)
 _IP_ADDRESS = r"^(?:\[.*|[\d.]+)$"
 
 
@@ -45,10 +49,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy("list_name", "pattern", "valid_from")
         .agg(F.max("entry").alias("entry"))
     )
-    day = F.to_date("valid_from")
-    chained = along(changes, ["list_name", "pattern"], "valid_from", day, next=following("valid_from"))
+    rule, day = ["list_name", "pattern"], F.to_date("valid_from")
+    chained = along(changes, rule, "valid_from", day, next=following("valid_from"))
     intervals = chained.select(
-        *("list_name", "pattern"),
+        *rule,
         F.element_at(F.lit(_ACTIONS), F.col("entry.strength")).alias("action"),
         "valid_from",
         F.least("next", "entry.expiry").alias("valid_to"),
@@ -67,8 +71,8 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     rule = F.xxhash64("list_name", "pattern")
     intervals = checkpointed(validity_intervals(entries).withColumn("rule", rule))
-    when = F.col("fetched_at").alias("at")
-    visits = captures.select(_address(F.col("url")).alias("address"), when).dropna().distinct()
+    visit = _address(F.col("url")).alias("address"), F.col("fetched_at").alias("at")
+    visits = captures.select(*visit).dropna().distinct()
     rules = intervals.select(F.md5("pattern").alias("digest"), "rule").distinct()
     probes = visits.select("*", F.explode(_patterns(intervals)).alias("pattern"))
     probes = probes.select("address", "at", F.md5("pattern").alias("digest"))
@@ -82,7 +86,7 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("address", "at")
         .agg(F.max(precedence)["entry"].alias("entry"))
     )
-    rows = captures.select(_address(F.col("url")).alias("address"), when, F.struct("*").alias("row"))
+    rows = captures.select(*visit, F.struct("*").alias("row"))
     judged = F.col("row").withField("blocked", F.col("entry.action").eqNullSafe("block"))
     for name in verdicts.schema["entry"].dataType.names:
         judged = judged.withField(name, F.col("entry")[name])
@@ -136,8 +140,9 @@ def _as_of(moments: DataFrame, intervals: DataFrame) -> DataFrame:
     entry = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("entry")
     starts = intervals.select("rule", F.col("valid_from").alias("at"), entry)
     timeline = starts.unionByName(moments, allowMissingColumns=True)
-    ordered = timeline.withColumn("turn", F.struct("at", F.col("entry").isNull().alias("is_moment")))
+    is_moment = F.col("entry").isNull()
+    ordered = timeline.withColumn("turn", F.struct("at", is_moment.alias("is_moment")))
     carried = along(ordered, ["rule"], "turn", F.date_trunc("hour", "at"), last=previous("entry"))
     is_due = F.col("last").isNotNull() & _lasts_past("last.valid_to", "at")
-    due = carried.where(F.col("entry").isNull() & is_due)
+    due = carried.where(is_moment & is_due)
     return due.select("rule", "at", F.col("last").alias("entry"))

@@ -36,7 +36,7 @@ def components(count: int, links) -> list[int]:
 
 
 def hard_corpus() -> list[str | None]:
-    """Copies, a crowd around the threshold, a chain, a shared passage and exact borderline pairs."""
+    """Copies, a crowd around the threshold, a chain, a shared passage and borderline pairs."""
     rng = random.Random(8)
     base, passage, chain = prose(rng, 100), prose(rng, 60), [prose(rng, 120)]
     for _ in range(12):

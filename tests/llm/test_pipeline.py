@@ -49,7 +49,7 @@ def test_every_stage_takes_effect(spark, corpus, ranks):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, ranks, name, stage):
-    rows = [*enumerate(ODD_TEXTS), (8, "twice"), (8, "twice"), (None, "no id"), (9, "xy " * 300_000)]
+    rows = [*enumerate(ODD_TEXTS), *[(8, "twice")] * 2, (None, "no id"), (9, "xy " * 300_000)]
     docs = with_clashes(as_documents(table(spark, rows)), "is_toxic component_id n_secrets doc ids")
     result = stage(spark, docs, corpus[0])
     assert len(result.collect()) == len(rows) - 2 * (name == "near_duplicates")

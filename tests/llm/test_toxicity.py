@@ -36,7 +36,8 @@ def graded(spark):
     texts = [f"{prose(rng, rng.randint(5, 80))} {rng.choice(INSULTS[grade])}" for grade in grades]
     docs = documents(spark, texts)
     labels = [*enumerate(grades[:600]), (0, grades[0]), (None, 1), (700, None), (9999, 2)]
-    return docs, grades, toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, grade int"))
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, grade int"))
+    return docs, grades, model
 
 
 def test_held_out_grades_are_predicted(graded):

@@ -87,7 +87,8 @@ def test_verdicts_equal_a_replay_and_run_no_python(spark):
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
     patterns = ["a.example", "10.0.0.1", "0.2", "[::1]"]
     entries = spark.createDataFrame([("l", one, "block", at(0), None) for one in patterns], ENTRY)
-    blocked = ["a.example" + "/x" * 50_000, "x." * 5000 + "a.example", "//10.0.0.1", "ftp://[::1]:2"]
+    blocked = ["a.example" + "/x" * 50_000, "x." * 5000 + "a.example"]
+    blocked += ["//10.0.0.1", "ftp://[::1]:2"]
     passed = [None, "", "http://", "not a url", "10.0.0.2", "http://b.test/a.example"]
     rows = [(1, url, at(0)) for url in blocked * 2] + [(None, url, at(0)) for url in passed]
     captures = spark.createDataFrame([*rows, (None, "a.example", None)], CAPTURE)
