@@ -8,6 +8,7 @@ it, and each block reassembles its texts by position.
 
 import base64
 import heapq
+import json
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, contiguous
@@ -42,7 +43,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one word: the adjacent pair of lowest rank is joined, leftmost first, and so on."""
+    """The ids of one word, from repeatedly joining the leftmost adjacent pair of lowest rank."""
     if word in ranks:
         return [ranks[word]]
     size, rank_of = len(word), ranks.get
@@ -116,32 +117,28 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFr
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add or replace ``decoded``, the bytes that a row's ``ids`` stand for.
 
-    The ids are joined with the broadcast token-byte table where they are, so nothing is shuffled.
-    The result is null if the list is, or if it holds a null or an id that the vocabulary lacks.
+    The token-byte table goes to every task as an array indexed by id, so the ids are joined with it
+    where they are and nothing is shuffled. The result is null if the list is, or if it holds a null
+    or an id that the vocabulary lacks.
     """
     _check(ranks)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int64()), "bytes": list(ranks)})
-    tokens = encoded.sparkSession.sparkContext.broadcast(table)
+    tokens = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
+    listed = json.dumps(list(map(tokens.get, range(max(tokens) + 1))), separators=(",", ":"))
+    table = F.from_json(F.lit(listed), "array<binary>")
 
-    @F.arrow_udf("binary")
-    def spell(ids: pa.Array) -> pa.Array:
-        parts = slices(pc.list_value_length(ids).fill_null(0))
-        return pa.concat_arrays([_spelled(ids[rows], tokens.value) for rows in parts])
+    def concatenated(pieces: Column) -> Column:
+        # Casts to string and back change no byte.
+        is_known = F.forall(pieces, lambda piece: piece.isNotNull())
+        return F.when(is_known, F.array_join(pieces, "").cast("binary"))
 
-    return encoded.withColumn("decoded", spell("ids"))
+    joined = F.transform("ids", lambda id: F.get(table, id).cast("string"))
+    return encoded.withColumn("decoded", F.transform(F.array(joined), concatenated)[0])
 
 
 def _check(ranks: Ranks) -> None:
-    if len(ranks) > MAX_TOKENS or any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"a vocabulary needs all 256 bytes and at most {MAX_TOKENS} tokens")
-
-
-def _spelled(ids: pa.Array, tokens: pa.Table) -> pa.Array:
-    found = pc.index_in(ids.flatten().cast(pa.int64()), contiguous(tokens["id"])).fill_null(-1)
-    rows = Ragged(found.to_numpy(), pc.list_value_length(ids).fill_null(0).to_numpy())
-    known = rows.where(rows.values >= 0)
-    spelled = as_binary(known.substitute(bytes_of(tokens["bytes"])))
-    return pc.if_else(pc.and_(ids.is_valid(), known.lengths == rows.lengths), spelled, None)
+    has_all_bytes = all(bytes([byte]) in ranks for byte in range(256))
+    if not has_all_bytes or not all(0 <= rank < MAX_TOKENS for rank in ranks.values()):
+        raise ValueError(f"a vocabulary needs all 256 bytes, and ranks in [0, {MAX_TOKENS})")
 
 
 def _counted(rows: pa.Table) -> pa.Table:
