@@ -143,6 +143,7 @@ class _Index:
             return Ragged(points.ravel(), np.full(len(points), width)).to_arrow()
 
         sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(count)) < wanted)
+        sample = sample.orderBy("ids").limit(2 * wanted)
         points = sample.select(F.col("ids")[0].alias("id"), project("embedding").alias("point"))
         collected = Ragged.from_arrow(points.toArrow().sort_by("id")["point"])
         return KdTree.build(collected.values.reshape(-1, width), cells)
