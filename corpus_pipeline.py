@@ -5,6 +5,8 @@ the last return the columns of the documents. ``data_dir`` holds the ``documents
 learn from and the ``benchmark`` to protect. Null and empty texts pass through and get no tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marketlens.llm.documents import one_row_per_id, without
 from marketlens.llm.plans import default_ranks
 from marketlens.llm.starter_findings import starter_findings
 from marketlens.llm.tables import read_benchmark, read_documents, read_labels
+from marketlens.session import build_session
 from marketlens.sources.folders import RunFolder, shared_folder
 
 
@@ -79,3 +82,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and save the token ids."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder of tables, each as <name>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
