@@ -35,7 +35,7 @@ class Search:
     # The least chance of each true neighbour to be found, over the draw of the projections.
     confidence: float = 0.98
     shard_vectors: int = 8_192
-    # The top of the tree is fitted to 64 sampled points per cell, and is broadcast.
+    # The top of the tree is fitted to 64 sampled points per cell, and goes to every task.
     max_cells: int = 8_192
     seed: int = 0
 
@@ -118,16 +118,15 @@ class _Index:
             dimensions, largest_norm or 1.0, search.projections, search.confidence, search.seed
         )
         shards = max(math.ceil(count / search.shard_vectors), 1)
-        cells = self._top(vectors, count, min(shards, search.max_cells), projection)
-        top = vectors.sparkSession.sparkContext.broadcast(cells)
+        top = self._top(vectors, count, min(shards, search.max_cells), projection)
 
         @F.arrow_udf("long")
         def cell_of(embeddings: pa.Array) -> pa.Array:
             points = projection.of_candidates(_matrix(embeddings, projection))
-            return pa.array(top.value.leaf_of(points))
+            return pa.array(top.leaf_of(points))
 
         self._kept, self._projection, self._top_tree = kept, projection, top
-        self._parts = math.ceil(shards / len(cells))
+        self._parts = math.ceil(shards / len(top))
         shard = cell_of("embedding") * self._parts + F.pmod(F.xxhash64("ids"), F.lit(self._parts))
         self._sharded = checkpointed(vectors.withColumn("shard", shard))
 
@@ -154,17 +153,17 @@ class _Index:
 
         def shards_of(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
             points = projection.of_queries(vectors)
-            homes = top.value.leaf_of(points) * parts
+            homes = top.leaf_of(points) * parts
             if to_home:
                 return Ragged(homes, np.ones(len(homes), int)).to_arrow()
             horizons = projection.horizon(floors, projection.highest_scores(vectors))
-            is_near = np.repeat(top.value.distances(points) <= horizons[:, None], parts, axis=1)
+            is_near = np.repeat(top.distances(points) <= horizons[:, None], parts, axis=1)
             is_near[np.arange(len(homes)), homes] = False
             return Ragged(np.nonzero(is_near)[1], is_near.sum(axis=1)).to_arrow()
 
         @F.arrow_udf("array<long>")
         def route(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
-            blocks = slices(np.full(len(floors), len(top.value) * parts), _ROUTED_AT_ONCE)
+            blocks = slices(np.full(len(floors), len(top) * parts), _ROUTED_AT_ONCE)
             vectors, floors = _matrix(embeddings, projection), floors.to_numpy()
             return pa.concat_arrays([shards_of(vectors[rows], floors[rows]) for rows in blocks])
 
