@@ -62,6 +62,7 @@ _RECIPES = [
     _recipe(True, _ASSIGNMENTS, _BASE_62, range(10, 65)),
     _recipe(True, _ASSIGNMENTS, _BASE_62 + "+/", range(22, 87), ["{}", "{}=", "{}=="]),
     _recipe(True, _ASSIGNMENTS, _BASE_62 + "!#*_-", range(8, 21)),
+    _recipe(True, _ASSIGNMENTS, string.digits * 4 + "abcdef", range(8, 25)),
     _recipe(True, _EVERYWHERE, _UPPER_36, [16], ["AKIA{}", "ASIA{}"]),
     _recipe(True, _EVERYWHERE, string.ascii_uppercase + "234567", [16], ["AKIA{}", "ASIA{}"]),
     _recipe(True, _EVERYWHERE, _BASE_62, range(20, 100), _SERVICE_KEYS),
