@@ -4,6 +4,8 @@ A landing folder has one subfolder per batch, named ``batch_id=N`` or ``batch-N`
 of one form batch 0. A file holds one JSON array or, if its name says so, one object per line.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def holds_json_lines() -> Column:
     return F.col("file_path").endswith(".jsonl") | (write_id() != "")
 
 
+def content_digest() -> Column:
+    """A hash of a file's ``content``."""
+    return F.xxhash64("content").alias("digest")
+
+
 def write_landing(quotes: DataFrame, folder: str, empty_cycles: DataFrame | None = None) -> None:
     """Land each cycle as a batch of JSON Lines, in place of that cycle's earlier output.
 
@@ -106,10 +113,14 @@ class Landing:
         self.path = folder.path
 
     def waiting(self) -> DataFrame:
-        """Each file's ``file_path``, ``size``, ``landed_at`` and ``batch_id``."""
+        """Each file's ``file_path``, ``size``, ``landed_at``, ``batch_id`` and ``digest``.
+
+        The digest is null unless it is known without reading. A missing path is an error.
+        """
         if not self._folder.exists():
             raise FileNotFoundError(f"the landing path does not exist: {self.path}")
-        return task_files.list_files(self._folder).select("*", _batch_id("file_path"))
+        unknown = F.lit(None).cast("long").alias("digest")
+        return task_files.list_files(self._folder).select("*", _batch_id("file_path"), unknown)
 
     def read(self, listed: DataFrame, *kept: str) -> DataFrame:
         """The listed files with their ``content``, which is null if they are gone or not UTF-8."""
@@ -122,12 +133,12 @@ class Inbox(Landing):
 
     A job that is to retire what it has loaded first takes delivery of it here, and only the files
     that this run received can leave again. The originals are never touched. A repeated delivery
-    lands on the same names, so the time of landing means nothing here and is left null.
+    lands on the same names, so the time of landing is left null and digests tell what is new.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._received: DataFrame | None = None
+        self._manifests: list[DataFrame] = []
 
     def receive(self, deliveries: DataFrame) -> DataFrame:
         """Have the executors write each row as a file. No ``file_path`` can lead out of the folder.
@@ -138,27 +149,34 @@ class Inbox(Landing):
         files = deliveries.select(
             F.col("file_path").alias("delivered_as"),
             "batch_id",
+            content_digest(),
+            F.lit(len(self._manifests)).alias("arrival"),
             F.concat(F.lit("batch_id="), "batch_id").alias("subfolder"),
             F.concat_ws("-", F.sha2("file_path", 224), readable_end).alias("name"),
             F.col("content").cast("binary"),
         )
         self._folder.create()
-        manifest = checkpointed(_timeless(task_files.write_files(self._folder, files)))
-        self._received = manifest if self._received is None else self._received.union(manifest)
-        return manifest
+        self._manifests.append(checkpointed(task_files.write_files(self._folder, files)))
+        return _timeless(self._manifests[-1])
 
     def waiting(self) -> DataFrame:
         self._folder.create()
-        return _timeless(super().waiting())
+        listed = _timeless(super().waiting())
+        if not self._manifests:
+            return listed
+        received = reduce(DataFrame.union, self._manifests).groupBy("file_path")
+        digests = received.agg(F.max_by("digest", "arrival").alias("digest"))
+        return listed.drop("digest").join(digests, "file_path", "left")
 
     def retire(self, loaded: DataFrame) -> DataFrame:
         """Have the executors remove the received files that ``loaded`` names.
 
         Returns the ``file_path`` of those that are now gone, whether or not they were still there.
         """
-        if self._received is None:
-            return loaded.select("file_path").limit(0)
-        own = self._received.join(loaded.select("file_path"), "file_path", "left_semi")
+        names = loaded.select("file_path")
+        if not self._manifests:
+            return names.limit(0)
+        own = reduce(DataFrame.union, self._manifests).join(names, "file_path", "left_semi")
         return task_files.remove_files(self._folder, own)
 
 

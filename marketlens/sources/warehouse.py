@@ -32,7 +32,7 @@ _REFRESH_ENTRY = struct_of(fetched_at=TIME, **_COUNTS)
 _LOAD_ENTRY = struct_of(
     batch_id=LONG, delivery=LONG, files=LONG, **_COUNTS, rows_written=LONG, version=LONG
 )
-_FILE_ENTRY = struct_of(file_path=TEXT, rows=LONG, version=LONG)
+_FILE_ENTRY = struct_of(file_path=TEXT, landed_at=TIME, digest=LONG, rows=LONG, version=LONG)
 
 
 class Warehouse:

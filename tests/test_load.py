@@ -194,6 +194,18 @@ def test_a_restart_between_load_and_removal_only_removes(spark, warehouse, monke
     assert warehouse.snapshot.current() == published and not left_in_landing(warehouse)
 
 
+def test_what_is_left_of_a_loaded_batch_is_never_loaded_on_its_own(spark, warehouse):
+    def snapshot_after(*delivered) -> str:
+        load.load_deliveries(files(spark, *delivered), Warehouse(spark, warehouse.root))
+        return "".join(sorted(values_of(warehouse.snapshot.read(), "id")))
+
+    held, cut = landed_file("a.json", 1, [quote("a")]), landed_file("b.json", 1, "[")
+    assert snapshot_after(held, cut) == ""
+    assert snapshot_after(landed_file("b.json", 1, [quote("b")])) == "ab"
+    assert snapshot_after() == "ab"
+    assert snapshot_after(landed_file("b.json", 1, [quote("c")])) == "ac"
+
+
 def test_a_short_write_shows_in_the_audit_and_is_not_published(spark, warehouse, monkeypatch):
     write = load._write_batches
 
