@@ -98,13 +98,15 @@ def _rejects(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> int | None:
     """Fetch and then load, once or on a schedule. Run once, it exits with 1 if a cycle failed."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(_spark(args), args.warehouse, args.database, args.keep)
 
     def run() -> int:
         entries = refresh.refresh(_responses(args), warehouse, keep_history=not args.no_history)
         _show(entries.orderBy("fetched_at"), args)
         if args.dashboard:
             reports.refresh_dashboard(warehouse.snapshot.read(), warehouse)
+        if args.expire:
+            upkeep.apply_retention(warehouse, args.keep)
         return 0 if entries.where(~F.col("loaded")).isEmpty() else 1
 
     return _once_or_scheduled(run, args)
@@ -234,6 +236,7 @@ _OPTIONS = {
     },
     "--no-history": {"action": "store_true", "help": "keep only the snapshot"},
     "--dashboard": {"action": "store_true", "help": "refresh the dashboard after each run"},
+    "--expire": {"action": "store_true", "help": "apply retention after each run"},
     "--since": {"type": date.fromisoformat, "default": date.min, "help": "first day to rewrite"},
     "--keep": {"type": int, "default": 3, "help": "versions of each table to keep, at least 1"},
     "--arg": {
@@ -274,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     command("fetch", _fetch, ["--warehouse", "--landing"], feed, polling)
     command("load", _load, ["--warehouse"], delivery)
     command("rejects", _rejects, ["--landing"])
-    command("refresh", _refresh, ["--warehouse"], feed, [*polling, "--no-history", "--dashboard"])
+    afterwards = ["--no-history", "--dashboard", "--expire", "--keep"]
+    command("refresh", _refresh, ["--warehouse"], feed, [*polling, *afterwards])
     command("stream", _stream, ["job", "--warehouse"], delivery, ["--every"])
     command("append-history", _append_history, ["--warehouse", "--data"])
     command("upsert-latest", _upsert_latest, ["--warehouse", "--data"])

@@ -31,6 +31,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def _at_least_one(keep: int) -> int:
+    if keep < 1:
+        raise ValueError("at least 1 version has to be kept")
+    return keep
+
+
 class VersionedTable:
     """A table whose content is that of its newest published version folder.
 
@@ -51,7 +57,7 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self._order = order
-        self._keep = keep
+        self._keep = None if keep is None else _at_least_one(keep)
         self._written: list[RunFolder] = []
 
     def versions(self) -> Iterator[str]:
@@ -125,10 +131,8 @@ class VersionedTable:
         Returns the folders of the others, which nothing reads any more. If this is interrupted,
         the kept versions are untouched and calling it again finishes the work.
         """
-        if keep < 1:
-            raise ValueError("at least 1 version has to be kept")
         root, left = Folder(self.spark, self.path), []
-        oldest_kept = min(itertools.islice(self.versions(), keep), default="")
+        oldest_kept = min(itertools.islice(self.versions(), _at_least_one(keep)), default="")
         for name in filter(_VERSION_NAME.fullmatch, root.names()):
             path = f"{root.path}/{name}"
             if path >= oldest_kept:
