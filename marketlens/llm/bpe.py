@@ -100,6 +100,8 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFr
 
     def reassemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(parcels)
+        if not len(block.words):
+            return block.reassembled(Ragged(np.zeros(0, np.int32), np.zeros(0, int)))
         # Each home answers in the order in which it was asked.
         as_asked = Ragged.from_arrow(unpack(answers).sort_by("home")["ids"])
         order = np.argsort(_homes(block.words, buckets), kind="stable")

@@ -49,6 +49,7 @@ def test_odd_rows_clashing_columns_and_empty_table(spark, ranks, library):
     expected = [(key, library.encode_ordinary(text or "")) for key, text in [*rows, (3, "a\ufffd")]]
     found = map(tuple, bpe.encode(docs, ranks).collect())
     assert sorted(found, key=str) == sorted(expected, key=str)
+    assert [row.ids for row in bpe.encode(docs.where("doc_id = 2"), ranks).collect()] == [[]]
     assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
