@@ -29,7 +29,7 @@ def refresh_dashboard(snapshot: DataFrame, warehouse: Warehouse) -> dict[str, Da
 def explore(snapshot: DataFrame, history: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the 28 standard analyses, each as a table of its own under its name.
 
-    Four of them come from one summary of the cycles, so the history is read only twice.
+    Four of the five on the history come from one summary of its cycles.
     """
     totals = checkpointed(cycles.cycle_totals(history))
     sections = [

@@ -95,7 +95,8 @@ def test_json_is_parsed_once_and_never_shuffled(explain, name, layouts):
     [
         (lambda history, _: cycles.market_betas(history).collect(), 2),
         (lambda history, _: quality.conflicting_quotes(history).collect(), 2),
-        (lambda history, store: reports.explore(frame(store.spark, []), history, store), 2),
+        # Once for the cycles' totals, and twice to sample and sort one ticker's prices.
+        (lambda history, store: reports.explore(frame(store.spark, []), history, store), 3),
     ],
     ids=["betas", "conflicts", "exploration"],
 )
