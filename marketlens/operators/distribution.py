@@ -17,7 +17,7 @@ from marketlens.session import share_count
 from marketlens.sources.folders import checkpointed
 
 
-def _ranges(rows: DataFrame, value: str) -> Bucketizer:
+def value_ranges(rows: DataFrame, value: str) -> Bucketizer:
     """A transformer that adds the ``_range`` of each value. Finding the cuts takes one scan."""
     count = share_count(rows.sparkSession)
     cuts = rows.approxQuantile(value, [cut / count for cut in range(1, count)], 0.25 / count)
@@ -30,7 +30,7 @@ def along_values(
 ) -> DataFrame:
     """``along`` over each group's distinct values, from the smallest up, with their ``copies``."""
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranged = _ranges(rows, value).transform(levels)
+    ranged = value_ranges(rows, value).transform(levels)
     return along(ranged, keys, value, F.col("_range").cast("int"), **wanted).drop("_range")
 
 
@@ -42,7 +42,7 @@ def value_levels(rows: DataFrame, keys: Sequence[str], value: str, refine: Colum
     ``group_count`` and ``group_amount`` all of them. Every range starts as one level. Those that
     satisfy ``refine`` are split into one level per distinct value; only their rows are shuffled.
     """
-    ranged = _ranges(rows, value).transform(rows)
+    ranged = value_ranges(rows, value).transform(rows)
     in_range = [*keys, "_range"]
     measures = {"lowest": F.min, "highest": F.max, "count": F.count, "amount": F.sum}
     level = [aggregate(value).alias(name) for name, aggregate in measures.items()]
