@@ -37,6 +37,9 @@ _TILE_SHINGLES = 1 << 18
 _SHINGLES_PER_DOCUMENT = 512
 _SHINGLES_PER_BUCKET = 1_000_000
 
+# Comparisons with a pivot are spread over finer tiles, since only the pivot is copied to each.
+_PIVOT_TILES_PER_TILE = 16
+
 # Shingles are counted by 48 bits of their hash. A clash can only add a candidate.
 _COUNTED_BITS = (1 << 48) - 1
 
@@ -199,10 +202,11 @@ class _PrefixJoin:
     def _candidates(self, meetings: DataFrame, tile: Column) -> DataFrame:
         """The distinct pairs of entries ``a`` and ``b`` that their reach allows, each in a tile."""
         common, weight = F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size")
+        finest = F.max(F.struct("b.tiles", tile.alias("tile")))["tile"]
         return (
             meetings.where(self.similarity.is_reached(common, weight - common))
             .groupBy(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right"))
-            .agg(F.min(tile).alias("tile"), F.min(weight).alias("weight"))
+            .agg(finest.alias("tile"), F.min(weight).alias("weight"))
         )
 
     def pairs_with_pivots(self) -> DataFrame:
@@ -210,7 +214,9 @@ class _PrefixJoin:
         meetings = self.entries.where(F.col("doc_id") != F.col("pivot.doc_id")).select(
             F.col("pivot").alias("a"), F.struct("doc_id", "size", "reach", "tiles").alias("b")
         )
-        return self._candidates(meetings, F.xxhash64("a.doc_id", _tile_of("b")))
+        tiles = (F.col("b.tiles") - 1) * _PIVOT_TILES_PER_TILE + 1
+        tile = F.pmod(F.xxhash64("b.doc_id"), tiles)
+        return self._candidates(meetings, F.xxhash64("a.doc_id", tile))
 
     def pairs_between(self, few: DataFrame, many: DataFrame, wanted: Column) -> DataFrame:
         """The ``wanted`` candidates of an entry ``a`` among ``few`` and ``b`` among ``many``.
