@@ -9,7 +9,10 @@ count. All times must be of one timestamp type. Only Spark's own functions are u
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from marketlens.functions.times import microseconds
+from marketlens.operators.distribution import value_ranges
 from marketlens.operators.sequences import along, following, previous
 from marketlens.operators.skew import look_up, look_up_narrow
 from marketlens.sources.folders import checkpointed
@@ -49,8 +52,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy("list_name", "pattern", "valid_from")
         .agg(F.max("entry").alias("entry"))
     )
-    rule, day = ["list_name", "pattern"], F.to_date("valid_from")
-    chained = along(changes, rule, "valid_from", day, next=following("valid_from"))
+    rule, dated = ["list_name", "pattern"], _with_periods(changes, "valid_from")
+    chained = along(dated, rule, "valid_from", "period", next=following("valid_from"))
     intervals = chained.select(
         *rule,
         F.element_at(F.lit(_ACTIONS), F.col("entry.strength")).alias("action"),
@@ -93,6 +96,14 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return look_up(rows, verdicts, ["address", "at"]).select(judged.alias("row")).select("row.*")
 
 
+def _with_periods(rows: DataFrame, time: str) -> DataFrame:
+    """Add a ``period`` that is cut at quantiles of ``time``, so all hold about as many rows."""
+    is_zoned = isinstance(rows.schema[time].dataType, TimestampType)
+    tick = F.unix_micros(time) if is_zoned else microseconds(F.col(time).cast("timestamp_ntz"))
+    ticked = checkpointed(rows.withColumn("tick", tick))
+    return value_ranges(ticked, "tick").setOutputCol("period").transform(ticked).drop("tick")
+
+
 def _lasts_past(end: str, moment: str) -> Column:
     return F.col(end).isNull() | (F.col(end) > F.col(moment))
 
@@ -135,14 +146,14 @@ def _as_of(moments: DataFrame, intervals: DataFrame) -> DataFrame:
     """The distinct moments (``rule``, ``at``) at which an ``entry`` was in force, with that entry.
 
     Moments and interval starts form one timeline per rule, along which the latest start is carried.
-    The work is linear however often a rule changed, and a busy rule is split by the hour.
+    The work is linear however often a rule changed, and a busy rule is split into periods.
     """
     entry = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("entry")
     starts = intervals.select("rule", F.col("valid_from").alias("at"), entry)
-    timeline = starts.unionByName(moments, allowMissingColumns=True)
+    timeline = _with_periods(starts.unionByName(moments, allowMissingColumns=True), "at")
     is_moment = F.col("entry").isNull()
     ordered = timeline.withColumn("turn", F.struct("at", is_moment.alias("is_moment")))
-    carried = along(ordered, ["rule"], "turn", F.date_trunc("hour", "at"), last=previous("entry"))
+    carried = along(ordered, ["rule"], "turn", "period", last=previous("entry"))
     is_due = F.col("last").isNotNull() & _lasts_past("last.valid_to", "at")
     due = carried.where(is_moment & is_due)
     return due.select("rule", "at", F.col("last").alias("entry"))
