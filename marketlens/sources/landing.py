@@ -93,7 +93,8 @@ def empty_files(stream: DataFrame) -> DataFrame | None:
     if folder is None:
         return None
     waiting = Landing(Folder(stream.sparkSession, folder)).waiting()
-    return waiting.where(F.col("size") == 0).withColumn("content", F.lit("")).drop("size")
+    empty = waiting.where(F.col("size") == 0)
+    return empty.withColumn("content", F.lit("")).select(stream.columns)
 
 
 def _batch_id(path: str) -> Column:
