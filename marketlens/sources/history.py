@@ -36,7 +36,7 @@ class History(PartitionedTable):
             if outdated := days & self._days_of(stamps):
                 self._list_as_compacted(days - outdated)
         super().overwrite(rows, covering)
-        self.ensure()
+        self._follow()
 
     def uncompacted(self) -> DataFrame:
         """The cycles of the days that have no current compacted copy."""
@@ -46,10 +46,10 @@ class History(PartitionedTable):
         """Serve the days of ``cycles`` from the daily table, which has to hold them in full."""
         if days := self._days_of(cycles):
             self._list_as_compacted(self._compacted_days() | days)
-        self.ensure()
+            self._follow()
 
     def ensure(self) -> None:
-        """Create the view and the two tables under it, or bring them up to date."""
+        """Create or update the view and the two tables under it, which lists all partitions."""
         database, columns = self._database.name, ", ".join(QUOTE_COLUMNS)
         for table, schema, path in [
             ("history_cycles", _STORED_CYCLE, self.path),
@@ -67,6 +67,10 @@ class History(PartitionedTable):
             WHERE {PLACEHOLDER} IS NULL AND NOT (CAST(fetched_at AS DATE) {is_listed})
         """)
 
+    def _follow(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            self.ensure()
+
     def _days_of(self, cycles: DataFrame) -> set[str]:
         return self._daily.partitions_of(cycles.select(day_of().alias("day")))
 

@@ -211,11 +211,13 @@ class Database:
         """Make ``table`` stand for the Parquet files now in ``folder``, creating what is absent."""
         paths = {"home": self._home, "folder": folder}
         folders = {key: Folder(self.spark, path).path for key, path in paths.items()}
+        name = f"{self.name}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", folders)
+            return
         for statement in (
             f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :home",
-            f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({schema.toDDL()})"
-            " USING parquet LOCATION :folder",
-            f"ALTER TABLE {self.name}.{table} SET LOCATION :folder",
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION :folder",
         ):
             self.spark.sql(statement, folders)
 

@@ -270,7 +270,8 @@ def test_refresh_survives_failed_cycles_and_restarts(spark, warehouse):
         ],
     )
     assert values_of(warehouse.snapshot.read(), "id") == ["b"]
-    assert sorted(values_of(warehouse.history.read(), "id")) == ["a", "b", "unknown"]
+    for history in (warehouse.history.read(), spark.table(warehouse.history.name)):
+        assert sorted(values_of(history, "id")) == ["a", "b", "unknown"]
     assert [path.parent.name for path in left_in_landing(warehouse)] == ["batch_id=20260308002000"]
 
 
