@@ -17,6 +17,8 @@ _SLICE_BYTES = 1 << 19
 # Below this many spans, one more step for all of them costs more in overhead than in work.
 _FEW_SPANS = 256
 
+_STEM_BYTES = (4, 6)
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
@@ -89,13 +91,19 @@ def _flags(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
-def _hashed_runs(texts: pa.Array, word_bytes: bytes) -> Ragged:
+def _runs(texts: pa.Array, word_bytes: bytes) -> tuple[np.ndarray, Ragged, np.ndarray]:
+    """The bytes of all texts, where in them each text's words start, and the words' lengths."""
     binary = contiguous(texts).cast(pa.binary()).fill_null(b"")
     spaced = bytes_of(pc.binary_join_element_wise(b"", binary, b"", b" "))
     edges = np.flatnonzero(changes(_flags(spaced.values, word_bytes)))
     starts, ends = edges[1::2], edges[2::2]
     counts = np.diff(np.searchsorted(starts, spaced.offsets))
-    return Ragged(hash_spans(spaced.values, starts, ends - starts), counts)
+    return spaced.values, Ragged(starts, counts), ends - starts
+
+
+def _hashed_runs(texts: pa.Array, word_bytes: bytes) -> Ragged:
+    data, starts, lengths = _runs(texts, word_bytes)
+    return Ragged(hash_spans(data, starts.values, lengths), starts.lengths)
 
 
 def spaced_words(texts: pa.Array) -> Ragged:
@@ -108,6 +116,24 @@ def plain_words(texts: pa.Array) -> Ragged:
 
     Chinese and Japanese leave no spaces, so each of their characters counts as a word.
     """
+    return _hashed_runs(_plain(texts), _ALPHANUMERIC)
+
+
+def words_and_stems(texts: pa.Array) -> Ragged:
+    """``plain_words``, each followed by its *stems*: its first four and six bytes, if it has them.
+
+    The inflections and compounds of a word share its stems, whatever the language.
+    """
+    data, starts, lengths = _runs(_plain(texts), _ALPHANUMERIC)
+    heads = octets(data)[starts.values]
+    stems = [mix(heads & _LOW_BYTES[size]) for size in _STEM_BYTES]
+    hashes = np.column_stack([hash_spans(data, starts.values, lengths), *stems])
+    is_complete = lengths[:, None] >= [1, *_STEM_BYTES]
+    return Ragged(hashes.ravel(), starts.lengths * hashes.shape[1]).where(is_complete.ravel())
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with nothing but ASCII between their words."""
     texts = pc.utf8_lower(contiguous(texts).fill_null(""))
     data = bytes_of(texts)
     unusual = pa.array(data.where(_flags(data.values, _MAY_LEAD_A_SYMBOL)).lengths > 0)
@@ -115,7 +141,7 @@ def plain_words(texts: pa.Array) -> Ragged:
         separated = pc.replace_substring_regex(texts.filter(unusual), _SYMBOLS, " ")
         separated = pc.replace_substring_regex(separated, _UNSPACED_SCRIPTS, r" \0 ")
         texts = pc.replace_with_mask(texts, unusual, separated)
-    return _hashed_runs(texts, _ALPHANUMERIC)
+    return texts
 
 
 def shingles(words: Ragged, size: int, keep_short: bool = False) -> Ragged:

@@ -1,7 +1,8 @@
 """Grading how toxic a text is, by ordinal regression on the words that it holds.
 
 Grade 0 is clean and higher grades are worse. Spark picks the words that go with toxic examples,
-the model is fitted to a bounded sample, and scoring is one pass without a shuffle.
+the model is fitted to a bounded sample, and scoring is one pass without a shuffle. Stems count as
+words of their own, so that an insult is recognised in forms that no labelled example has.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import ordinal
 from marketlens.llm.arrays import KeyIndex, Ragged
 from marketlens.llm.documents import valid_text
-from marketlens.llm.text import plain_words, text_slices
+from marketlens.llm.text import text_slices, words_and_stems
 from marketlens.sources.folders import checkpointed
 
 # A word counts this many times at most, so that no harmless word adds up to an insult.
@@ -104,7 +105,7 @@ def _examples(
 
     @F.arrow_udf("array<long>")
     def words_of(texts: pa.Array) -> pa.Array:
-        parts = (plain_words(texts[rows]).as_sets(_MAX_COUNT) for rows in text_slices(texts))
+        parts = (words_and_stems(texts[rows]).as_sets(_MAX_COUNT) for rows in text_slices(texts))
         return pa.concat_arrays([part.to_arrow() for part in parts])
 
     graded = labels.select("doc_id", F.col("grade").cast("int")).dropna()
@@ -159,7 +160,7 @@ class _Words:
 
         @F.arrow_udf("double")
         def total_weight(texts: pa.Array) -> pa.Array:
-            held = (self._held(plain_words(texts[rows])) for rows in text_slices(texts))
+            held = (self._held(words_and_stems(texts[rows])) for rows in text_slices(texts))
             parts = (part.as_sets(_MAX_COUNT) for part in held)
             return pa.array(np.concatenate([part.sums(weights[part.values]) for part in parts]))
 

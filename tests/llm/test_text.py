@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlens.llm.arrays import KeyIndex, groups
-from marketlens.llm.text import hash_spans, plain_words, shingles, slices, spaced_words
+from marketlens.llm.text import (
+    hash_spans,
+    plain_words,
+    shingles,
+    slices,
+    spaced_words,
+    words_and_stems,
+)
 
 TEXTS = st.lists(st.none() | st.text("ab é\n\t.,\x00", max_size=40), max_size=8)
 
@@ -39,6 +46,17 @@ def test_plain_words_ignore_case_and_any_punctuation():
     assert_hashes_stand_for(plain_words(pa.array(texts)), expected)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aAbé .", max_size=40), max_size=8))
+def test_each_word_is_followed_by_its_stems(texts):
+    def with_stems(word: bytes) -> list:
+        return [word, *(("stem", word[:size]) for size in (4, 6) if len(word) >= size)]
+
+    split = [re.findall(r"\w+", (text or "").lower()) for text in texts]
+    expected = [[one for word in row for one in with_stems(word.encode())] for row in split]
+    assert_hashes_stand_for(words_and_stems(pa.array(texts, pa.string())), expected)
+
+
 def test_a_span_has_the_same_hash_alone_and_among_many():
     rng = np.random.default_rng(1)
     data = rng.integers(0, 256, 5000, dtype=np.uint8)

@@ -48,6 +48,15 @@ def test_held_out_grades_are_predicted(graded):
     assert all(row.is_toxic == (grades[i] > 0) for i, row in scored.items())
 
 
+def test_unseen_forms_of_an_insult_are_recognised(spark):
+    rng = random.Random(4)
+    texts = [f"{prose(rng, 40)} {'blorgh' * (i % 4 == 0)}{prose(rng, 1)}{i}" for i in range(300)]
+    flags = [(i, int(i % 4 == 0)) for i in range(200)]
+    docs, labels = documents(spark, texts), spark.createDataFrame(flags, "doc_id long, toxic int")
+    scored = toxicity.train_from_flags(docs, labels).score(docs.where("doc_id >= 200"))
+    assert by_id(scored.where("is_toxic")).keys() == set(range(200, 300, 4))
+
+
 def test_odd_rows_clashing_columns_and_empty_table(spark, graded):
     model, late_insult = graded[2], "xx " * 400_000 + "zkarn"
     rows = [*enumerate(ODD_TEXTS), (None, "fine"), (8, "snarf"), (8, "snarf"), (9, late_insult)]
@@ -74,4 +83,4 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     assert model.grades.tolist() == [0, 1, 2, 3]
     scored = model.score(docs.join(labels.where(is_held_out), "doc_id"))
     rejected = dict(scored.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect())
-    assert rejected[1] > 0.75 and rejected[0] < 0.01
+    assert rejected[1] > 0.85 and rejected[0] < 0.01
