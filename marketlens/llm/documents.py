@@ -15,12 +15,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key, as the operators that compare documents with each other need.
 
     Rows without an id are left out, and of rows that share one, the one with the greatest text
-    stays. The ids alone are checked first, so that a table with unique ones isn't shuffled.
+    stays. Null comes before any text, and a tie goes to the greatest other columns, taken as JSON.
+    The ids alone are checked first, so that a table with unique ones isn't shuffled.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     if identified.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return identified
-    row = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    others = F.to_json(F.struct("*").dropFields("text"))
+    row = F.max_by(F.struct("*"), F.struct("text", others)).alias("row")
     return identified.groupBy("doc_id").agg(row).select("row.*")
 
 
