@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, contiguous
 from marketlens.llm.documents import valid_text
+from marketlens.llm.memory import releasing_memory
 from marketlens.llm.parcels import PARCELS, bucket_count, bucket_of, buffered, pack, unpack
 from marketlens.llm.text import as_binary, bytes_of, hash_spans, slices, text_slices
 
@@ -81,15 +82,18 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFr
     buckets = bucket_count(spark, size or 0, block_bytes)
     vocabulary = spark.sparkContext.broadcast(dict(ranks))
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(_counted, buffered(batches)):
             yield from pack(table, table["block"].to_numpy()).to_batches()
 
+    @releasing_memory
     def ask(block: pa.Table) -> pa.Table:
         words = _Block(block).words
         asker = pa.repeat(block["bucket"][0], len(words))
         return pack(pa.table({"word": words, "block": asker}), _homes(words, buckets))
 
+    @releasing_memory
     def answer(home: pa.Table) -> pa.Table:
         asked = unpack(home)
         words = contiguous(asked["word"]).dictionary_encode()
@@ -98,6 +102,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFr
         answers = pa.table({"ids": ids, "home": pa.repeat(home["bucket"][0], len(ids))})
         return pack(answers, asked["block"].to_numpy())
 
+    @releasing_memory
     def reassemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(parcels)
         if not len(block.words):

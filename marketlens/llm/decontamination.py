@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, ranges
 from marketlens.llm.documents import texts_by_id, valid_text, without
+from marketlens.llm.memory import releasing_memory
 from marketlens.llm.text import plain_words, shingles, small_batches
 from marketlens.llm.tiling import greedy_tiles
 from marketlens.operators.skew import look_up, look_up_narrow
@@ -138,6 +139,7 @@ def _traces(texts: DataFrame, bloom_filter: np.ndarray, min_tile: int) -> DataFr
     """
     shared = texts.sparkSession.sparkContext.broadcast(bloom_filter)
 
+    @releasing_memory
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = plain_words(batch["text"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Ragged, groups, mix, ranges
 from marketlens.llm.documents import texts_by_id
+from marketlens.llm.memory import releasing_memory
 from marketlens.llm.parcels import bucket_count
 from marketlens.llm.postings import shared_postings
 from marketlens.llm.text import shingles, small_batches, spaced_words
@@ -138,6 +139,7 @@ class _PrefixJoin:
         """Each document with the first one that has the same set, told by a 128-bit digest."""
         similarity = self.similarity
 
+        @releasing_memory
         def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
                 sets = similarity.sets(batch["text"])
@@ -238,6 +240,7 @@ class _PrefixJoin:
         needed = pairs.select(bucket, F.explode(F.array("left", "right"))).toDF("bucket", "doc_id")
         texts = needed.distinct().join(self._texts, "doc_id")
 
+        @releasing_memory
         def verify(candidates: pa.Table, documents: pa.Table) -> pa.Table:
             return _links(candidates, documents.sort_by("doc_id"), similarity)
 

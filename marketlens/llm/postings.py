@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import GOLDEN, KeyIndex, changes, mix
+from marketlens.llm.memory import releasing_memory
 from marketlens.llm.parcels import PARCELS, bucket_count, bucket_of, buffered, pack, unpack
 from marketlens.llm.text import small_batches
 
@@ -49,6 +50,7 @@ def shared_postings(texts: DataFrame, postings: Postings, columns: str) -> DataF
     buckets = bucket_count(spark, total, _POSTINGS_PER_BUCKET)
     hot = spark.sparkContext.broadcast(hot_keys)
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables(batches):
             routes = table["key"].to_numpy().copy()
@@ -56,6 +58,7 @@ def shared_postings(texts: DataFrame, postings: Postings, columns: str) -> DataF
             routes[spread] = table["doc_id"].to_numpy()[spread]
             yield from pack(table, bucket_of(routes, buckets)).to_batches()
 
+    @releasing_memory
     def keep_shared(parcels: pa.Table) -> pa.Table:
         table = unpack(parcels)
         counted = _summaries(table, 2)
@@ -68,6 +71,7 @@ def shared_postings(texts: DataFrame, postings: Postings, columns: str) -> DataF
 def _census(texts: DataFrame, tables: Callable) -> tuple[int, pa.Table]:
     """The number of postings and the summaries of the hot keys. A null key carries the number."""
 
+    @releasing_memory
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables(batches):
             frequent = _summaries(table, _REPORTED_FROM)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import ordinal
 from marketlens.llm.arrays import KeyIndex, Ragged
 from marketlens.llm.documents import valid_text
+from marketlens.llm.memory import releasing_memory
 from marketlens.llm.text import text_slices, words_and_stems
 from marketlens.sources.folders import checkpointed
 
@@ -104,6 +105,7 @@ def _examples(
     """The chosen words, which of them each sampled example holds, and the examples' grades."""
 
     @F.arrow_udf("array<long>")
+    @releasing_memory
     def words_of(texts: pa.Array) -> pa.Array:
         parts = (words_and_stems(texts[rows]).as_sets(_MAX_COUNT) for rows in text_slices(texts))
         return pa.concat_arrays([part.to_arrow() for part in parts])
@@ -150,6 +152,7 @@ class _Words:
         """For a list of word hashes, the numbers of those that are in the vocabulary."""
 
         @F.arrow_udf("array<int>")
+        @releasing_memory
         def word_numbers(lists: pa.Array) -> pa.Array:
             return self._held(Ragged.from_arrow(lists)).to_arrow()
 
@@ -159,6 +162,7 @@ class _Words:
         """The sum of the weights of a text's words."""
 
         @F.arrow_udf("double")
+        @releasing_memory
         def total_weight(texts: pa.Array) -> pa.Array:
             held = (self._held(words_and_stems(texts[rows])) for rows in text_slices(texts))
             parts = (part.as_sets(_MAX_COUNT) for part in held)
