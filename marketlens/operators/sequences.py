momentum_indicators: smooth prices without reshuffling them

Symptom: momentum_indicators wrote 156 MB of shuffle and read 176 MB for a 76 MB history.
Evidence: Every observation was shuffled four times; the two widest, for the RSI's opening sum and the join with block starts, took 51 and 47 MB.
Fix: Partition the observations by asset and day once and move only daily summaries after that; the opening sum becomes a weight, and the join a leading row.
Effect: at 1 GB of input CPU 600 -> 516 s, shuffle 1.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 338 -> 103 MB; at 6 GB of input CPU 1605 -> 1463 s, shuffle 9.92 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 548 -> 622 s, shuffle 1.62 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 338 -> 103 MB.

@@ -99,13 +99,21 @@ def product_before(value: Column | str) -> Carried:
 
 
 def along(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column | str, /, **wanted: Carried
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column | str,
+    /,
+    *,
+    in_place: bool = False,
+    **wanted: Carried,
 ) -> DataFrame:
     """Add one column per keyword, computed along ``order`` within each group of ``keys``.
 
     ``order`` has to be unique within a group and never null, and ``block`` must not decrease as
     ``order`` grows. If ``block`` is the name of a column, the result is partitioned by the keys
-    and that column, so further work within the blocks needs no shuffle.
+    and that column, so further work within the blocks needs no shuffle. Rows that are partitioned
+    that way already can stay ``in_place``, and then only the summaries are shuffled.
     """
     if isinstance(block, Column):
         blocked = rows.withColumn("_block", block)
@@ -116,14 +124,23 @@ def along(
     leaders = valued.groupBy(*keys, block).agg(
         *(carried.inherited(F.col(name), *layout).alias(name) for name, carried in wanted.items())
     )
+    if in_place:
+        # A union keeps the partitioning that both its sides have.
+        leaders = leaders.repartition(*keys, block)
     results = {name: carried.finished(F.col(name), *layout) for name, carried in wanted.items()}
     led = valued.unionByName(leaders, allowMissingColumns=True)
     return led.withColumns(results).where(F.col(order).isNotNull())
 
 
-def along_time(rows: DataFrame, keys: Sequence[str], /, **wanted: Carried) -> DataFrame:
-    """``along`` for rows that are unique by ``keys`` and ``fetched_at``, in blocks of a day."""
-    return along(rows, keys, "fetched_at", day_of(), **wanted)
+def along_time(
+    rows: DataFrame, keys: Sequence[str], /, *, in_place: bool = False, **wanted: Carried
+) -> DataFrame:
+    """``along`` for rows that are unique by ``keys`` and ``fetched_at``, in blocks of a day.
+
+    Rows that are partitioned by the keys and a column ``day`` of their dates can stay ``in_place``.
+    """
+    day = "day" if in_place else day_of()
+    return along(rows, keys, "fetched_at", day, in_place=in_place, **wanted)
 
 
 def across(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **wanted: Carried) -> DataFrame:
