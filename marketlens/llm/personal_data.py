personal_data_surrogates: keep clean texts out of the shuffle

Symptom: Replacing personal data wrote and read 580 MB of shuffle for a 509 MB corpus.
Evidence: 571 MB of it carried all 256,410 texts to the join with their edits, which only about 13,000 of them have.
Fix: A quick test that every text with a mention passes picks the rows to search, checkpoint and join; all others go straight from the scan to the result.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 410 -> 422 s, shuffle 0.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 170 -> 102 MB; at 6 GB of input CPU 1842 -> 1474 s, shuffle 7.06 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 143 -> 144 MB; with hot keys, at 0.6 GB of input CPU 302 -> 309 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -57,7 +57,8 @@ NUMBERS = {
     r"|\+\d(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d",
 }
 
-IDENTIFIER = rf"{EMAIL}|(?=[\d+(])(?<!\d[.,-])(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
+NUMBER = rf"(?=[\d+(])(?<!\d[.,-])(?:{'|'.join(NUMBERS.values())}){_NUMBER_END}"
+IDENTIFIER = f"{EMAIL}|{NUMBER}"
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
@@ -69,3 +70,7 @@ _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 # A title or a listed given name, and up to three further names on the same line.
 _INTRODUCTION = rf"(?:{_TITLE}(?: {_TITLE})?|{_GIVEN})"
 PERSON = rf"(?=\p{{Lu}}){WORD_START}{_INTRODUCTION}(?:[ -]{NAME}){{1,3}}{WORD_END}"
+
+# Much quicker to search for: in every match of PERSON, one of these words stands before a capital.
+INTRODUCING_WORDS = [*TITLES, *(name for names in GIVEN_NAMES.values() for name in names)]
+WORD_BEFORE_CAPITAL = r"\p{Lu}\p{Ll}++(?=\.?[ -]\p{Lu})"

@@ -40,7 +40,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     holder test guesses, and so do the query plans, so guard Spark's event logs like the key.
     A null text stays null, and a text without personal data is unchanged. Null and repeated ids and
     all other columns are passed on, and an empty table gives no rows.
+
+    Only the rows that may hold personal data are shuffled. They are checkpointed first, still
+    unchanged, so guard the checkpoint folder like the corpus.
     """
+    is_suspect = _may_hold_personal_data(F.col("text"))
+    clean = docs.where(~is_suspect).withColumn("n_replaced", F.lit(0))
+    return _rewritten(checkpointed(docs.where(is_suspect)), key).union(clean)
+
+
+def _may_hold_personal_data(text: Column) -> Column:
+    """A test that every text with a mention passes, and that costs far less than finding them."""
+    has_email = text.contains("@") & text.rlike(known.WORD_START + known.EMAIL)
+    has_number = text.rlike(r"\d") & text.rlike(known.NUMBER)
+    before_capitals = F.regexp_extract_all(text, F.lit(known.WORD_BEFORE_CAPITAL), 0)
+    has_person = F.arrays_overlap(before_capitals, F.lit(known.INTRODUCING_WORDS))
+    return F.coalesce(has_email | has_number | has_person, F.lit(False))
+
+
+def _rewritten(docs: DataFrame, key: str) -> DataFrame:
+    """Find all mentions in ``docs``, assign their surrogates and put those into the texts."""
     row_key = F.unhex(F.md5(F.concat_ws(":", "doc_id", "text"))).alias("row_key")
     mentions = F.regexp_extract_all("text", _pattern(F.col("names")), 0).alias("mentions")
     found = checkpointed(

@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 import ipaddress
+import itertools
 import re
 import string
 
@@ -10,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import plans, surrogates
-from marketlens.llm.personal_data import GIVEN_NAMES
+from marketlens.llm.personal_data import GIVEN_NAMES, TITLES
 from marketlens.llm.surrogates import replace_personal_data
 from marketlens.llm.tables import read_documents
+from marketlens.sources.folders import checkpointed
+from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, with_clashes
 
 TEXTS = {
@@ -101,6 +104,31 @@ def test_odd_rows_clashing_columns_and_empty_table(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_texts_without_personal_data_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [TEXTS["people"], *[TEXTS["harmless"]] * 200, *ODD_TEXTS]
+    docs = checkpointed(documents(spark, texts))
+
+    def clean_ids_by_task(rows) -> set[tuple]:
+        placed = checkpointed(rows.select("doc_id", F.spark_partition_id().alias("task")))
+        tasks = placed.where("doc_id > 0").groupBy("task")
+        return {tuple(sorted(ids)) for _, ids in tasks.agg(F.collect_list("doc_id")).collect()}
+
+    assert clean_ids_by_task(replace_personal_data(docs, "key")) == clean_ids_by_task(docs)
+
+
+def test_no_text_with_a_mention_is_passed_over(spark):
+    words = [*TITLES, *itertools.chain(*GIVEN_NAMES.values())]
+    texts = [f"{word}{gap}Øster" for word in words for gap in (" ", "-", ". ", "\n")]
+    identifiers = " | ".join(TEXTS[name] for name in ("phones", "cards", "others")).split(" | ")
+    mentions = [*identifiers, "3782 822463 10005", "ж@пример.рф", "Prof. Dr. Li", "Anna McCoy"]
+    sides = ["", " ", "X", "Xy ", "7", "7.", "_", "(", "@", "\n", "🙂"]
+    texts += map("".join, itertools.product(sides, mentions, sides))
+    rows = [*enumerate(texts), *itertools.product([None, 1, 1], [*ODD_TEXTS, "a@b.org"])]
+    docs = table(spark, rows)
+    assert_rows(replace_personal_data(docs, "key"), surrogates._rewritten(docs, "key"))
+
+
 def test_plan_leaves_nothing_of_the_sample_and_runs_no_python(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     result = plans.personal_data_surrogates(spark, data_dir)
