symbol_collisions: aggregate quotes before shuffling them

Symptom: symbol_collisions wrote and read 46 MB of shuffle for four columns of a 76 MB history.
Evidence: Grouping by ticker, cycle and id moved 958,040 of 979,342 rows (24 MB), and regrouping by ticker and cycle another 17 MB.
Fix: A cycle is shared if its lowest and highest id differ, which takes one aggregate; the leader comes from each holder's last quote, in the pass that counts holders.
Effect: at 1 GB of input CPU 350 -> 278 s, shuffle 0.53 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 118 MB; at 6 GB of input CPU 884 -> 714 s, shuffle 2.93 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 310 -> 233 s, shuffle 0.48 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import is_identified
+from marketlens.functions.times import microseconds
 from marketlens.operators.sequences import (
     across,
     along_time,
@@ -26,21 +27,26 @@ def _is_labelled() -> Column:
 def symbol_collisions(history: DataFrame) -> DataFrame:
     """The tickers that several assets held at once, and the largest of their latest holders."""
     held = history.where(is_identified() & (F.col("symbol") != ""))
-    largest_first = F.struct((-F.col("market_cap")).alias("smallness"), "id")
+    # Comparing the lowest id with the highest saves the shuffle that counting distinct ids takes.
     shared = (
-        held.groupBy("symbol", "fetched_at", "id")
-        .agg(F.max("market_cap").alias("market_cap"))
-        .groupBy("symbol", "fetched_at")
-        .agg(F.count("*").alias("holders"), F.min(largest_first)["id"].alias("leader_id"))
+        held.groupBy("symbol", "fetched_at")
+        .agg((F.min("id") != F.max("id")).alias("is_shared"))
+        .where("is_shared")
+        .groupBy("symbol")
+        .agg(F.count("*").alias("shared_cycles"))
+    )
+    last_seen, last_cap = F.col("last.fetched_at"), F.col("last.market_cap")
+    newest_largest_first = F.struct(-microseconds(last_seen), -last_cap, "id")
+    ever = (
+        held.groupBy("symbol", "id")
+        .agg(F.max(F.struct("fetched_at", "market_cap")).alias("last"))
         .groupBy("symbol")
         .agg(
-            F.count_if(F.col("holders") > 1).alias("shared_cycles"),
-            F.max_by("leader_id", "fetched_at").alias("leader_id"),
+            F.count("*").alias("assets"),
+            F.min_by("id", F.when(last_seen.isNotNull(), newest_largest_first)).alias("leader_id"),
         )
-        .where(F.col("shared_cycles") > 0)
     )
-    ever = held.groupBy("symbol").agg(F.count_distinct("id").alias("assets"))
-    return ever.join(shared, "symbol")
+    return ever.join(shared, "symbol").select("symbol", "assets", "shared_cycles", "leader_id")
 
 
 def asset_identity_history(history: DataFrame) -> DataFrame:

@@ -8,6 +8,38 @@ from tests.compare import assert_rows
 from tests.samples import at, frame, quote
 
 
+def test_collisions_with_ties_repeats_nulls_and_no_rows(spark):
+    old, new = at(), at(microseconds=1)
+    holders = {
+        "LEFT": [("a", old, 9.0), ("b", old, 8.0), ("b", new, 1.0), ("c", new, 2.0)],
+        "TIED": [("a", new, 0.0), ("B", new, -0.0), ("", old, 5.0)],
+        "TWICE": [("a", new, 2.0), ("b", new, 1.0), ("b", new, 3.0), ("b", new, None)],
+        "ALONE": [("a", new, 1.0), ("a", new, 2.0), ("unknown", new, 3.0), (None, new, 4.0)],
+        "NO CAP": [("a", new, 1.0), ("b", new, None), ("b", old, 0.5)],
+        "UNDATED": [("a", None, 1.0), ("b", None, 2.0)],
+        "ONE DATED": [("a", None, 9.0), ("b", None, 8.0), ("b", old, 1.0)],
+        "": [("a", new, 1.0), ("b", new, 1.0)],
+        None: [("a", new, 1.0), ("b", new, 1.0)],
+    }
+    rows = [
+        quote(id, stamp, symbol=symbol, market_cap=cap)
+        for symbol, held in holders.items()
+        for id, stamp, cap in held
+    ]
+    assert_rows(
+        identity.symbol_collisions(frame(spark, rows * 2)),
+        [
+            ("LEFT", 3, 2, "c"),
+            ("TIED", 3, 1, "B"),
+            ("TWICE", 2, 1, "b"),
+            ("NO CAP", 2, 1, "b"),
+            ("UNDATED", 2, 1, None),
+            ("ONE DATED", 2, 1, "b"),
+        ],
+    )
+    assert_rows(identity.symbol_collisions(frame(spark, [])), [])
+
+
 def test_going_back_to_an_old_name_starts_a_new_version(spark):
     names = ["Old", "Old", "unknown", "Old", "New", "Old"]
     history = frame(spark, [quote("a", at(days=day), name=name) for day, name in enumerate(names)])

@@ -80,6 +80,12 @@ def test_a_drawdown_shuffles_only_its_daily_summaries_beyond_a_running_high(expl
     assert explain("max_drawdown").count("Exchange") == running_high + 1
 
 
+def test_collisions_shuffle_no_row_per_asset_and_cycle(explain):
+    plan = re.sub(r"#\d+", "", explain("symbol_collisions"))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(keys) == ["symbol", "symbol", "symbol, fetched_at", "symbol, id"]
+
+
 @pytest.mark.parametrize(
     ("name", "layouts"),
     [("stamp_cycle", 1), ("unusable_responses", 1), ("cast_to_schema", 2), ("landing_rejects", 2)],
